@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.plans import reports
+from fareline.plans import analytics, charts, checks, reports
 from fareline.sources.landing import LandingTables
 
 
@@ -59,3 +59,131 @@ def passenger_analysis(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def distance_vs_fare(spark: SparkSession, landing_dir: str) -> DataFrame:
     return reports.distance_vs_fare(_trips(spark, landing_dir))
+
+
+# Load checks --------------------------------------------------------------------
+
+
+def month_row_count(spark: SparkSession, landing_dir: str, month_key: int = checks.DEFAULT_CHECK_MONTH) -> DataFrame:
+    return checks.month_row_count(_trips(spark, landing_dir), month_key)
+
+
+def table_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return checks.table_profile(_trips(spark, landing_dir))
+
+
+def trip_row_count(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return checks.row_count(_trips(spark, landing_dir))
+
+
+def zone_row_count(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return checks.row_count(LandingTables(spark, landing_dir).zones)
+
+
+def partition_row_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return checks.partition_row_counts(_trips(spark, landing_dir))
+
+
+# Charts ----------------------------------------------------------------------------
+
+
+def _chart(name: str):
+    def job(spark: SparkSession, landing_dir: str) -> DataFrame:
+        return charts.chart_from_trips(_trips(spark, landing_dir), name)
+
+    job.__name__ = name
+    job.__doc__ = charts.CHARTS[name].build.__doc__
+    return job
+
+
+chart_monthly_trip_count = _chart("chart_monthly_trip_count")
+chart_monthly_revenue = _chart("chart_monthly_revenue")
+chart_daily_trips = _chart("chart_daily_trips")
+chart_payment_methods_over_time = _chart("chart_payment_methods_over_time")
+chart_fare_bucket_counts = _chart("chart_fare_bucket_counts")
+chart_tip_pct_by_bucket = _chart("chart_tip_pct_by_bucket")
+chart_avg_fare_by_hour = _chart("chart_avg_fare_by_hour")
+chart_avg_fare_over_time = _chart("chart_avg_fare_over_time")
+chart_top_pickup_zones = _chart("chart_top_pickup_zones")
+chart_top_dropoff_zones = _chart("chart_top_dropoff_zones")
+chart_busiest_routes = _chart("chart_busiest_routes")
+chart_revenue_by_pickup_zone = _chart("chart_revenue_by_pickup_zone")
+chart_trips_by_passengers = _chart("chart_trips_by_passengers")
+chart_fare_vs_distance = _chart("chart_fare_vs_distance")
+chart_hour_weekday_heatmap = _chart("chart_hour_weekday_heatmap")
+chart_passenger_table = _chart("chart_passenger_table")
+
+
+# Analytics -------------------------------------------------------------------------
+
+
+def monthly_growth(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.monthly_growth(_trips(spark, landing_dir))
+
+
+def rolling_weekly_revenue(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.rolling_weekly_revenue(_trips(spark, landing_dir))
+
+
+def cumulative_revenue_by_year(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.cumulative_revenue_by_year(_trips(spark, landing_dir))
+
+
+def zone_monthly_rank(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.zone_monthly_rank(_trips(spark, landing_dir))
+
+
+def daily_count_anomalies(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.daily_count_anomalies(_trips(spark, landing_dir))
+
+
+def fare_percentiles_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.fare_percentiles_monthly(_trips(spark, landing_dir))
+
+
+def approx_fare_quantiles_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.approx_fare_quantiles_monthly(_trips(spark, landing_dir))
+
+
+def approx_distinct_routes_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.approx_distinct_routes_monthly(_trips(spark, landing_dir))
+
+
+def approx_zone_hour_demand(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.approx_zone_hour_demand(_trips(spark, landing_dir))
+
+
+def top_pickup_zones_named(spark: SparkSession, landing_dir: str) -> DataFrame:
+    land = LandingTables(spark, landing_dir)
+    return analytics.top_pickup_zones_named(land.trips(), land.zones)
+
+
+def borough_flow_matrix(spark: SparkSession, landing_dir: str) -> DataFrame:
+    land = LandingTables(spark, landing_dir)
+    return analytics.borough_flow_matrix(land.trips(), land.zones)
+
+
+def payment_mix_by_borough(spark: SparkSession, landing_dir: str) -> DataFrame:
+    land = LandingTables(spark, landing_dir)
+    return analytics.payment_mix_by_borough(land.trips(), land.zones)
+
+
+def airport_trips_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    land = LandingTables(spark, landing_dir)
+    return analytics.airport_trips_monthly(land.trips(), land.zones)
+
+
+def vendor_monthly_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.vendor_monthly_summary(_trips(spark, landing_dir))
+
+
+def trip_duration_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.trip_duration_profile(_trips(spark, landing_dir))
+
+
+def implausible_speed_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.implausible_speed_trips(_trips(spark, landing_dir))
+
+
+def fare_component_mismatch(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.fare_component_mismatch(_trips(spark, landing_dir))

@@ -191,24 +191,20 @@ REPORTS = {
 # Reference SQL (DuckDB) for each report
 # --------------------------------------------------------------------------
 
-MONTHLY_TRIPS_SQL = f"""{WITH_WINDOW}
-SELECT {MONTH_SQL} AS month, CAST(count(*) AS BIGINT) AS trip_count,
+MONTHLY_TRIPS_QUERY = f"""SELECT {MONTH_SQL} AS month, CAST(count(*) AS BIGINT) AS trip_count,
        {sum_sql('total_amount')} AS total_revenue, {mean_sql('total_amount')} AS avg_fare,
        {mean_sql('trip_distance')} AS avg_distance
 FROM win GROUP BY 1 ORDER BY 1"""
 
-DAILY_REVENUE_SQL = f"""{WITH_WINDOW}
-SELECT CAST(tpep_pickup_datetime AS DATE) AS trip_date, CAST(count(*) AS BIGINT) AS trip_count,
+DAILY_REVENUE_QUERY = f"""SELECT CAST(tpep_pickup_datetime AS DATE) AS trip_date, CAST(count(*) AS BIGINT) AS trip_count,
        {sum_sql('total_amount')} AS total_revenue, {sum_sql('tip_amount')} AS total_tips
 FROM win GROUP BY 1 ORDER BY 1"""
 
-PAYMENT_TYPE_MONTHLY_SQL = f"""{WITH_WINDOW}
-SELECT {MONTH_SQL} AS month, {PAYMENT_SQL} AS payment_method,
+PAYMENT_TYPE_MONTHLY_QUERY = f"""SELECT {MONTH_SQL} AS month, {PAYMENT_SQL} AS payment_method,
        CAST(count(*) AS BIGINT) AS trip_count, {sum_sql('total_amount')} AS total_revenue
 FROM win GROUP BY 1, 2 ORDER BY 1, 2"""
 
-FARE_DISTRIBUTION_SQL = f"""{WITH_WINDOW}
-SELECT fare_bucket, bucket_order, CAST(count(*) AS BIGINT) AS trip_count,
+FARE_DISTRIBUTION_QUERY = f"""SELECT fare_bucket, bucket_order, CAST(count(*) AS BIGINT) AS trip_count,
        round_even(100 * avg(tip_amount / nullif(fare_amount, 0)), 1) + 0.0 AS avg_tip_pct
 FROM (
     SELECT *,
@@ -223,41 +219,47 @@ FROM (
     FROM win WHERE total_amount > 0 AND total_amount < 500
 ) GROUP BY 1, 2 ORDER BY 2"""
 
-HOURLY_PATTERNS_SQL = f"""{WITH_WINDOW}
-SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
+HOURLY_PATTERNS_QUERY = f"""SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
        CAST(isodow(tpep_pickup_datetime) AS INTEGER) AS day_of_week,
        CAST(count(*) AS BIGINT) AS trip_count, {mean_sql('total_amount')} AS avg_fare,
        {mean_sql('tip_amount')} AS avg_tip
 FROM win GROUP BY 1, 2 ORDER BY 2, 1"""
 
-TOP_PICKUP_LOCATIONS_SQL = f"""{WITH_WINDOW}
-SELECT PULocationID, CAST(count(*) AS BIGINT) AS trip_count, {mean_sql('total_amount')} AS avg_fare,
+TOP_PICKUP_LOCATIONS_QUERY = f"""SELECT PULocationID, CAST(count(*) AS BIGINT) AS trip_count, {mean_sql('total_amount')} AS avg_fare,
        {mean_sql('trip_distance')} AS avg_distance, {sum_sql('total_amount')} AS total_revenue
 FROM win GROUP BY 1 ORDER BY trip_count DESC, PULocationID LIMIT 30"""
 
-TOP_DROPOFF_LOCATIONS_SQL = f"""{WITH_WINDOW}
-SELECT DOLocationID, CAST(count(*) AS BIGINT) AS trip_count, {mean_sql('total_amount')} AS avg_fare,
+TOP_DROPOFF_LOCATIONS_QUERY = f"""SELECT DOLocationID, CAST(count(*) AS BIGINT) AS trip_count, {mean_sql('total_amount')} AS avg_fare,
        {sum_sql('total_amount')} AS total_revenue
 FROM win GROUP BY 1 ORDER BY trip_count DESC, DOLocationID LIMIT 30"""
 
-TOP_ROUTES_SQL = f"""{WITH_WINDOW}
-SELECT PULocationID, DOLocationID, CAST(count(*) AS BIGINT) AS trip_count,
+TOP_ROUTES_QUERY = f"""SELECT PULocationID, DOLocationID, CAST(count(*) AS BIGINT) AS trip_count,
        {mean_sql('total_amount')} AS avg_fare, {mean_sql('trip_distance')} AS avg_distance
 FROM win GROUP BY 1, 2 ORDER BY trip_count DESC, PULocationID, DOLocationID LIMIT 25"""
 
-PASSENGER_ANALYSIS_SQL = f"""{WITH_WINDOW}
-SELECT CAST(trunc(coalesce(passenger_count, 0)) AS INTEGER) AS passengers,
+PASSENGER_ANALYSIS_QUERY = f"""SELECT CAST(trunc(coalesce(passenger_count, 0)) AS INTEGER) AS passengers,
        CAST(count(*) AS BIGINT) AS trip_count, {mean_sql('trip_distance')} AS avg_distance,
        {mean_sql('total_amount')} AS avg_fare, {mean_sql('tip_amount')} AS avg_tip
 FROM win WHERE passenger_count IS NULL OR (passenger_count >= 0 AND passenger_count <= 9)
 GROUP BY 1 ORDER BY 1"""
 
-DISTANCE_VS_FARE_SQL = f"""{WITH_WINDOW}
-SELECT round_even(trip_distance, 0) + 0.0 AS distance_miles, {mean_sql('total_amount')} AS avg_fare,
+DISTANCE_VS_FARE_QUERY = f"""SELECT round_even(trip_distance, 0) + 0.0 AS distance_miles, {mean_sql('total_amount')} AS avg_fare,
        {mean_sql('tip_amount')} AS avg_tip, CAST(count(*) AS BIGINT) AS trip_count
 FROM win WHERE trip_distance > 0 AND trip_distance < 50 AND total_amount > 0 AND total_amount < 500
 GROUP BY 1 ORDER BY 1"""
 
+# Each report body over the windowed trips, and the full SQL text.
+MONTHLY_TRIPS_SQL = f"{WITH_WINDOW}\n{MONTHLY_TRIPS_QUERY}"
+DAILY_REVENUE_SQL = f"{WITH_WINDOW}\n{DAILY_REVENUE_QUERY}"
+PAYMENT_TYPE_MONTHLY_SQL = f"{WITH_WINDOW}\n{PAYMENT_TYPE_MONTHLY_QUERY}"
+FARE_DISTRIBUTION_SQL = f"{WITH_WINDOW}\n{FARE_DISTRIBUTION_QUERY}"
+HOURLY_PATTERNS_SQL = f"{WITH_WINDOW}\n{HOURLY_PATTERNS_QUERY}"
+TOP_PICKUP_LOCATIONS_SQL = f"{WITH_WINDOW}\n{TOP_PICKUP_LOCATIONS_QUERY}"
+TOP_DROPOFF_LOCATIONS_SQL = f"{WITH_WINDOW}\n{TOP_DROPOFF_LOCATIONS_QUERY}"
+TOP_ROUTES_SQL = f"{WITH_WINDOW}\n{TOP_ROUTES_QUERY}"
+PASSENGER_ANALYSIS_SQL = f"{WITH_WINDOW}\n{PASSENGER_ANALYSIS_QUERY}"
+DISTANCE_VS_FARE_SQL = f"{WITH_WINDOW}\n{DISTANCE_VS_FARE_QUERY}"
+
 __all__ = list(REPORTS) + [
     "REPORTS",
     "windowed",
@@ -271,4 +273,14 @@ __all__ = list(REPORTS) + [
     "TOP_ROUTES_SQL",
     "PASSENGER_ANALYSIS_SQL",
     "DISTANCE_VS_FARE_SQL",
+    "MONTHLY_TRIPS_QUERY",
+    "DAILY_REVENUE_QUERY",
+    "PAYMENT_TYPE_MONTHLY_QUERY",
+    "FARE_DISTRIBUTION_QUERY",
+    "HOURLY_PATTERNS_QUERY",
+    "TOP_PICKUP_LOCATIONS_QUERY",
+    "TOP_DROPOFF_LOCATIONS_QUERY",
+    "TOP_ROUTES_QUERY",
+    "PASSENGER_ANALYSIS_QUERY",
+    "DISTANCE_VS_FARE_QUERY",
 ]
