@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.plans import analytics, charts, checks, reports
+from fareline.plans import analytics, charts, checks, quality, reports
+from fareline.session import table_path, work_path
 from fareline.sources.landing import LandingTables
 
 
@@ -187,3 +188,45 @@ def implausible_speed_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def fare_component_mismatch(spark: SparkSession, landing_dir: str) -> DataFrame:
     return analytics.fare_component_mismatch(_trips(spark, landing_dir))
+
+
+# Data quality -----------------------------------------------------------------------
+
+
+def trip_quality_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    land = LandingTables(spark, landing_dir)
+    return quality.trip_quality_report(land.trips(), land.zones)
+
+
+def quarantine_invalid_trips(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write clean and quarantined trips to their own tables; return the
+    quarantined rows as stored."""
+    land = LandingTables(spark, landing_dir)
+    clean, quarantined = quality.split_quarantine(land.trips(), land.zones)
+    root = out_dir or work_path(spark, "quarantine")
+    clean.write.mode("overwrite").parquet(table_path(root, "clean_trips"))
+    quarantined.write.mode("overwrite").parquet(table_path(root, "quarantined_trips"))
+    return spark.read.parquet(table_path(root, "quarantined_trips"))
+
+
+def duplicate_trip_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return quality.duplicate_trip_rows(_trips(spark, landing_dir))
+
+
+def unknown_location_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
+    land = LandingTables(spark, landing_dir)
+    return quality.unknown_location_trips(land.trips(), land.zones)
+
+
+def redelivery_diff(spark: SparkSession, landing_dir: str) -> DataFrame:
+    land = LandingTables(spark, landing_dir)
+    return quality.redelivery_diff(land.current, land.redeliveries)
+
+
+def landing_file_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    land = LandingTables(spark, landing_dir)
+    return quality.landing_file_audit(land.listing, land.current, land.legacy, land.redeliveries)
+
+
+def load_run_status(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return quality.load_run_status(LandingTables(spark, landing_dir).history)
