@@ -9,8 +9,10 @@ session's shared checkpoint folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fareline.plans import analytics, charts, checks, quality, reports
+from fareline.plans import analytics, charts, checks, loads, quality, reports
+from fareline.sinks.store import TripStore
 from fareline.session import table_path, work_path
 from fareline.sources.landing import LandingTables
 
@@ -230,3 +232,95 @@ def landing_file_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def load_run_status(spark: SparkSession, landing_dir: str) -> DataFrame:
     return quality.load_run_status(LandingTables(spark, landing_dir).history)
+
+
+# Loads ---------------------------------------------------------------------------------
+
+# Month used by the single-month load and check jobs when none is given.
+DEFAULT_MONTH = checks.DEFAULT_CHECK_MONTH
+
+
+def _new_store(spark: SparkSession) -> TripStore:
+    return TripStore(spark, work_path(spark, "trip-store"))
+
+
+def _loaded_store(spark: SparkSession, land: LandingTables) -> TripStore:
+    store = _new_store(spark)
+    loads.backfill_trip_months(store, land, loads.DEFAULT_FIRST_MONTH, loads.DEFAULT_LAST_MONTH)
+    return store
+
+
+def load_trip_month(spark: SparkSession, landing_dir: str, month_key: int = DEFAULT_MONTH) -> DataFrame:
+    """Load one month into a new store; return its stored rows."""
+    land = LandingTables(spark, landing_dir)
+    store = _new_store(spark)
+    loads.load_trip_month(store, land, month_key)
+    return store.read_trips().where(F.col("source_month") == month_key)
+
+
+def backfill_trip_months(
+    spark: SparkSession,
+    landing_dir: str,
+    first: int = loads.DEFAULT_FIRST_MONTH,
+    last: int = loads.DEFAULT_LAST_MONTH,
+) -> DataFrame:
+    land = LandingTables(spark, landing_dir)
+    store = _new_store(spark)
+    loads.backfill_trip_months(store, land, first, last)
+    return store.read_trips()
+
+
+def append_trip_month(spark: SparkSession, landing_dir: str, month_key: int = DEFAULT_MONTH) -> DataFrame:
+    """Append one month to a new store; return the rows the run added."""
+    land = LandingTables(spark, landing_dir)
+    store = _new_store(spark)
+    loads.append_trip_month(store, land, month_key)
+    return store.read_trips()
+
+
+def drop_trip_month(spark: SparkSession, landing_dir: str, month_key: int = DEFAULT_MONTH) -> DataFrame:
+    """Load everything, drop one pickup month; return the stored rows."""
+    store = _loaded_store(spark, LandingTables(spark, landing_dir))
+    loads.drop_trip_month(store, month_key)
+    return store.read_trips()
+
+
+def refresh_zones(spark: SparkSession, landing_dir: str) -> DataFrame:
+    store = _new_store(spark)
+    loads.refresh_zones(store, LandingTables(spark, landing_dir).zones)
+    return store.read_zones()
+
+
+def apply_redelivered_months(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Load the original files, then the corrected re-deliveries."""
+    land = LandingTables(spark, landing_dir)
+    store = _loaded_store(spark, land)
+    loads.apply_redelivered_months(store, land.conformed_redeliveries())
+    return store.read_trips()
+
+
+def dedup_stored_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
+    store = _loaded_store(spark, LandingTables(spark, landing_dir))
+    loads.dedup_stored_trips(store)
+    return store.read_trips()
+
+
+def storage_footprint(spark: SparkSession, landing_dir: str) -> DataFrame:
+    store = _loaded_store(spark, LandingTables(spark, landing_dir))
+    return checks.storage_footprint(spark, store.trips_path)
+
+
+def load_new_months(spark: SparkSession, landing_dir: str) -> DataFrame:
+    land = LandingTables(spark, landing_dir)
+    return loads.load_new_months(_new_store(spark), land, land.history)
+
+
+def publish_dashboards(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return loads.publish_dashboards(_trips(spark, landing_dir), work_path(spark, "dashboards"))
+
+
+def register_report_views(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Register the report views over the trips; return each view's row
+    count, queried through SQL on the views."""
+    names = loads.register_report_views(spark, _trips(spark, landing_dir))
+    return loads.report_view_summary(spark, names)

@@ -2,7 +2,7 @@
 
 from fareline.sources.trips import conform, read_trip_file, trip_file_name, union_trips
 from fareline.sources.zones import conform_zones, read_zone_csv
-from fareline.sources.landing import LandingTables
+from fareline.sources.landing import LandingTables, MonthlyFiles
 
 __all__ = [
     "conform",
@@ -12,4 +12,5 @@ __all__ = [
     "conform_zones",
     "read_zone_csv",
     "LandingTables",
+    "MonthlyFiles",
 ]

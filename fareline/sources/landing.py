@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.session import table_path
-from fareline.sources.trips import conform, union_trips
+from fareline.sources.trips import conform, read_trip_file, trip_file_name, union_trips
 
 CURRENT = "yellow_trips"
 LEGACY = "yellow_trips_legacy"
@@ -106,8 +106,60 @@ class LandingTables:
             ]
         return union_trips(raw, stored=True)
 
+    def range_content(self, first: int, last: int) -> DataFrame:
+        """Conformed content of every monthly file from ``first`` to ``last``
+        (``yyyymm``, inclusive), both layouts."""
+        in_range = (F.col("source_month") >= int(first)) & (F.col("source_month") <= int(last))
+        return union_trips([self.current.where(in_range), self.legacy.where(in_range)], stored=True)
+
     def conformed_redeliveries(self) -> DataFrame:
+        """Conformed content of every corrected re-delivery."""
         return conform(self.redeliveries, stored=True)
 
 
-__all__ = ["LandingTables", "CURRENT", "LEGACY", "REDELIVERIES", "ZONES", "LISTING", "HISTORY"]
+class MonthlyFiles:
+    """A landing directory of monthly files ``yellow_tripdata_YYYY-MM.parquet``
+    (either layout), with corrected re-deliveries in a sub-folder."""
+
+    def __init__(self, spark: SparkSession, root: str, corrected_dir: str = "corrected"):
+        self.spark = spark
+        self.root = root
+        self.corrected_dir = corrected_dir
+
+    def file_path(self, month_key: int, corrected: bool = False) -> str:
+        parts = [self.corrected_dir] if corrected else []
+        return table_path(self.root, *parts, trip_file_name(month_key))
+
+    def month_content(self, month_key: int, corrected: bool = False) -> DataFrame:
+        """Read and conform one monthly file; a missing file raises before
+        anything is written."""
+        from fareline.sinks.store import MissingMonthError
+
+        path = self.file_path(month_key, corrected)
+        try:
+            raw = read_trip_file(self.spark, path)
+        except Exception as exc:
+            raise MissingMonthError(f"cannot read {path}") from exc
+        return conform(raw, source_month=month_key, stored=True)
+
+    def range_content(self, first: int, last: int) -> DataFrame:
+        months = []
+        y, m = divmod(int(first), 100)
+        while y * 100 + m <= int(last):
+            months.append(y * 100 + m)
+            y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+        frames = []
+        for key in months:
+            try:
+                frames.append(self.month_content(key))
+            except Exception:
+                continue
+        if not frames:
+            raise FileNotFoundError(f"no monthly files from {first} to {last} under {self.root}")
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+
+__all__ = ["LandingTables", "MonthlyFiles", "CURRENT", "LEGACY", "REDELIVERIES", "ZONES", "LISTING", "HISTORY"]
