@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from fareline.plans import analytics, charts, checks, loads, quality, reports
 from fareline.sinks.store import TripStore
 from fareline.session import table_path, work_path
-from fareline.sources.landing import LandingTables
+from fareline import streaming
+from fareline.sources.landing import CURRENT, LEGACY, LISTING, LandingTables
 
 
 def _trips(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -324,3 +325,40 @@ def register_report_views(spark: SparkSession, landing_dir: str) -> DataFrame:
     count, queried through SQL on the views."""
     names = loads.register_report_views(spark, _trips(spark, landing_dir))
     return loads.report_view_summary(spark, names)
+
+
+# Streaming ---------------------------------------------------------------------------
+
+
+def stream_monthly_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stream both trip layouts into the monthly report; return the report
+    after every available file has been processed."""
+    land = LandingTables(spark, landing_dir)
+    work = work_path(spark, "monthly-stream")
+    trips = streaming.trip_stream(spark, [(landing_dir, f"{CURRENT}.parquet"), (landing_dir, f"{LEGACY}.parquet")])
+    report = table_path(work, "report")
+    streaming.start_monthly_report(trips, report, table_path(work, "checkpoint")).awaitTermination()
+    return spark.read.parquet(report)
+
+
+def stream_hourly_counts_watermarked(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Hourly pickup counts on the trip stream with a two-hour lateness
+    allowance; returns the hours closed so far."""
+    land = LandingTables(spark, landing_dir)
+    work = work_path(spark, "hourly-stream")
+    trips = streaming.trip_stream(spark, [(landing_dir, f"{LEGACY}.parquet"), (landing_dir, f"{CURRENT}.parquet")])
+    out = table_path(work, "hourly_counts")
+    streaming.start_hourly_counts(trips, out, table_path(work, "checkpoint")).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_new_trip_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Load every delivery of the landing listing, in delivery order, into a
+    new store; return the stored trips once the listing is consumed."""
+    land = LandingTables(spark, landing_dir)
+    store = _new_store(spark)
+    schema = land.listing.schema
+    listing = spark.readStream.schema(schema).option("pathGlobFilter", f"{LISTING}.parquet").parquet(landing_dir)
+    ckpt = table_path(work_path(spark, "landing-stream"), "checkpoint")
+    streaming.start_landing_loader(listing, store, land, ckpt).awaitTermination()
+    return store.read_trips()

@@ -295,6 +295,13 @@ SELECT * FROM stored WHERE source_month NOT IN (SELECT source_month FROM trip_re
 UNION ALL
 {_stored_rows('trip_redeliveries')}"""
 
+STREAM_NEW_TRIP_FILES_SQL = f"""{STORED_CTE},
+d AS (SELECT source_month, count(DISTINCT delivered_at) AS n FROM landing_files
+      WHERE source_month IN (SELECT source_month FROM landing_files WHERE size_bytes > 0) GROUP BY 1)
+SELECT * FROM stored WHERE source_month IN (SELECT source_month FROM d WHERE n = 1)
+UNION ALL
+SELECT * FROM ({_stored_rows('trip_redeliveries')}) WHERE source_month IN (SELECT source_month FROM d WHERE n > 1)"""
+
 REFRESH_ZONES_SQL = "SELECT LocationID, Borough, Zone, service_zone FROM taxi_zones"
 
 LOAD_NEW_MONTHS_SQL = """WITH
