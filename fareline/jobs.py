@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.plans import analytics, charts, checks, loads, quality, reports
+from fareline.plans import analytics, charts, checks, loads, models, quality, reports
 from fareline.sinks.store import TripStore
 from fareline.session import table_path, work_path
 from fareline import streaming
@@ -362,3 +362,29 @@ def stream_new_trip_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     ckpt = table_path(work_path(spark, "landing-stream"), "checkpoint")
     streaming.start_landing_loader(listing, store, land, ckpt).awaitTermination()
     return store.read_trips()
+
+
+# Models ----------------------------------------------------------------------------------
+
+
+def fare_distance_regression(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return models.fare_distance_regression(_trips(spark, landing_dir))
+
+
+def tip_likelihood_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Tip probability of every card-paid trip in the window."""
+    land = LandingTables(spark, landing_dir)
+    scores, _auc = models.tip_likelihood_model(land.trips(), land.zones)
+    return scores
+
+
+def zone_demand_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return models.zone_demand_clusters(_trips(spark, landing_dir))
+
+
+def hourly_demand_forecast(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return models.hourly_demand_forecast(_trips(spark, landing_dir))
+
+
+def zone_pagerank(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return models.zone_pagerank(_trips(spark, landing_dir))
