@@ -3,45 +3,45 @@
 Each step joins the rank table with the edge table (weights already
 divided by the source's out-weight), sums contributions per target, and
 spreads the rank of nodes without outgoing edges evenly over all nodes.
-The normalised edge table is checkpointed once, and every few steps the
-ranks are checkpointed to the shared checkpoint folder, so plans stay
-short and a lost executor costs at most a few steps.  Both tables are
-bounded by the node and edge counts, not by the trips behind them.
+
+Every step's ranks are written to a folder under the shared checkpoint
+folder and read back by the next step, so each step's plan is one scan,
+one join and one aggregate deep, whatever the step count, and a lost
+executor costs at most the current step.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from fareline.session import table_path, work_path
 
 # Largest node count whose rank table is broadcast to the edge scan.
 MAX_BROADCAST_NODES = 5_000_000
+# Rank rows per stored file between steps.
+ROWS_PER_FILE = 2_000_000
 
 
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-9,
+    tol: float = 1e-8,
     max_iter: int = 300,
-    checkpoint_every: int = 20,
 ) -> DataFrame:
     """Stationary PageRank of the graph ``edges(src, dst, weight)``.
 
     Nodes are every id occurring as src or dst; ranks sum to 1.  Iterates
     until the L1 change over a step is below ``tol`` or ``max_iter`` steps.
 
-    Each step is one Spark job over one join and one aggregate.  The edge
-    table carries a zero-weight self edge per node, so the aggregate also
-    brings every node's previous rank and its no-out-edge flag along, and
-    the rank table is read once per step.  The same job observes
+    The edge table carries a zero-weight self edge per node, so a step's
+    aggregate also brings every node's previous rank and no-out-edge flag
+    along and the rank table is read once.  The step's write observes
     (``observe``) the rank now held by nodes without outgoing edges and the
-    L1 change, which the next step needs as plain numbers.  Ranks stay in
-    memory between steps and are checkpointed every ``checkpoint_every``
-    steps, which keeps each plan a few steps deep.
+    L1 change, which the next step needs as plain numbers.
     """
     spark = edges.sparkSession
+    work = work_path(spark, "pagerank")
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     nodes = (
         edges.select(F.col("src").alias("node"))
@@ -49,28 +49,40 @@ def pagerank(
         .distinct()
         .join(out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left")
         .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-        .checkpoint(eager=True)
     )
-    n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "node int, rank double")
     links = edges.join(out_weight, "src").select(
         "src", "dst", (F.col("weight") / F.col("out_w")).alias("p"), F.lit(0.0).alias("own")
     )
-    selves = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(1.0).alias("own"))
-    norm = links.unionByName(selves).checkpoint(eager=True)
-    ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-
-    def small_ranks(df: DataFrame) -> DataFrame:
-        # The rank table has one row per node, counted above.
-        return F.broadcast(df) if n <= MAX_BROADCAST_NODES else df
-
-    held = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
+    selves = nodes.select(
+        F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(1.0).alias("own")
+    )
+    links.unionByName(selves).write.mode("overwrite").parquet(table_path(work, "edges"))
+    norm = spark.read.parquet(table_path(work, "edges"))
+    first = Observation("pagerank_nodes")
+    nodes.observe(
+        first,
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("dangling"), 1)).alias("held_nodes"),
+    ).write.mode("overwrite").parquet(table_path(work, "nodes"))
+    n = first.get["n"]
+    if not n:
+        return spark.createDataFrame([], "node int, rank double")
+    held = first.get["held_nodes"] / n
+    path = table_path(work, "ranks-0")
+    spark.read.parquet(table_path(work, "nodes")).select(
+        "node", "dangling", F.lit(1.0 / n).alias("rank")
+    ).write.mode("overwrite").parquet(path)
+    files = max(1, -(-n // ROWS_PER_FILE))
     for step in range(1, max_iter + 1):
+        ranks = spark.read.parquet(path)
+        if n <= MAX_BROADCAST_NODES:
+            # One row per node, counted above.
+            ranks = F.broadcast(ranks)
         base = (1.0 - damping) / n + damping * held / n
         stats = Observation(f"pagerank_step_{step}")
-        new = (
-            small_ranks(ranks).join(norm, ranks["node"] == norm["src"])
+        path = table_path(work, f"ranks-{step}")
+        (
+            ranks.join(norm, ranks["node"] == norm["src"])
             .groupBy(F.col("dst").alias("node"))
             .agg(
                 F.sum(F.col("rank") * F.col("p")).alias("c"),
@@ -84,18 +96,15 @@ def pagerank(
                 F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             )
             .select("node", "dangling", "rank")
-            .persist(StorageLevel.MEMORY_AND_DISK)
+            .coalesce(files)
+            .write.mode("overwrite")
+            .parquet(path)
         )
-        new.count()
         metrics = stats.get
-        if step % checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
-        ranks.unpersist()
-        ranks = new
         held = metrics["held"] or 0.0
         if metrics["delta"] is not None and metrics["delta"] < tol:
             break
-    return ranks.select("node", "rank")
+    return spark.read.parquet(path).select("node", "rank")
 
 
 __all__ = ["pagerank"]
