@@ -117,9 +117,20 @@ def whole_seconds(ts: Column | str) -> Column:
     )
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a clock timestamp, computed
+    from its date and clock fields so no session time zone (and no
+    daylight-saving gap) can enter."""
+    c = col(ts)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    clock = (F.hour(c).cast("long") * 60 + F.minute(c).cast("long")) * 60_000_000
+    micros = (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+    return days * 86_400_000_000 + clock + micros
+
+
 def duration_micros(start: Column | str, end: Column | str) -> Column:
     """Exact ``end - start`` in microseconds, as a long."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+    return epoch_micros(end) - epoch_micros(start)
 
 
 # --------------------------------------------------------------------------
@@ -270,6 +281,7 @@ __all__ = [
     "yyyymm",
     "month_key_to_date",
     "whole_seconds",
+    "epoch_micros",
     "duration_micros",
     "cents",
     "half_even_div",

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.expressions import epoch_micros
 from fareline.sources.trips import conform
 
 EPOCH_NTZ = "1970-01-01 00:00:00"
@@ -19,9 +20,7 @@ def epoch_instant(ts: Column | str) -> Column:
     clock value through UTC keeps hours and days exactly as recorded,
     whatever the session time zone.
     """
-    c = F.col(ts) if isinstance(ts, str) else ts
-    epoch = F.lit(EPOCH_NTZ).cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, c))
+    return F.timestamp_micros(epoch_micros(ts))
 
 
 def instant_clock(ts: Column | str) -> Column:
