@@ -12,7 +12,7 @@ executor costs at most the current step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.session import table_path, work_path
@@ -36,9 +36,9 @@ def pagerank(
 
     The edge table carries a zero-weight self edge per node, so a step's
     aggregate also brings every node's previous rank and no-out-edge flag
-    along and the rank table is read once.  The step's write observes
-    (``observe``) the rank now held by nodes without outgoing edges and the
-    L1 change, which the next step needs as plain numbers.
+    along and the rank table is read once.  A small aggregate over the
+    written step gives the rank now held by nodes without outgoing edges
+    and the L1 change, which the next step needs as plain numbers.
     """
     spark = edges.sparkSession
     work = work_path(spark, "pagerank")
@@ -58,16 +58,16 @@ def pagerank(
     )
     links.unionByName(selves).write.mode("overwrite").parquet(table_path(work, "edges"))
     norm = spark.read.parquet(table_path(work, "edges"))
-    first = Observation("pagerank_nodes")
-    nodes.observe(
-        first,
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("dangling"), 1)).alias("held_nodes"),
-    ).write.mode("overwrite").parquet(table_path(work, "nodes"))
-    n = first.get["n"]
+    nodes.write.mode("overwrite").parquet(table_path(work, "nodes"))
+    counts = (
+        spark.read.parquet(table_path(work, "nodes"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("dangling"), 1)).alias("held_nodes"))
+        .first()
+    )
+    n = counts["n"]
     if not n:
         return spark.createDataFrame([], "node int, rank double")
-    held = first.get["held_nodes"] / n
+    held = counts["held_nodes"] / n
     path = table_path(work, "ranks-0")
     spark.read.parquet(table_path(work, "nodes")).select(
         "node", "dangling", F.lit(1.0 / n).alias("rank")
@@ -79,7 +79,6 @@ def pagerank(
             # One row per node, counted above.
             ranks = F.broadcast(ranks)
         base = (1.0 - damping) / n + damping * held / n
-        stats = Observation(f"pagerank_step_{step}")
         path = table_path(work, f"ranks-{step}")
         (
             ranks.join(norm, ranks["node"] == norm["src"])
@@ -90,17 +89,18 @@ def pagerank(
                 F.max(F.when(F.col("own") > 0, F.col("dangling"))).alias("dangling"),
             )
             .select("node", "dangling", (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"), "old")
-            .observe(
-                stats,
-                F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("held"),
-                F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-            )
-            .select("node", "dangling", "rank")
             .coalesce(files)
             .write.mode("overwrite")
             .parquet(path)
         )
-        metrics = stats.get
+        metrics = (
+            spark.read.parquet(path)
+            .agg(
+                F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("held"),
+                F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            )
+            .first()
+        )
         held = metrics["held"] or 0.0
         if metrics["delta"] is not None and metrics["delta"] < tol:
             break
