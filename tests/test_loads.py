@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import os
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -250,8 +253,11 @@ def test_scan_prunes_partitions(spark, scratch):
     store = TripStore(spark, os.path.join(scratch, "store"))
     loads.backfill_trip_months(store, MonthlyFiles(spark, land), 202308, 202401)
     scan = store.scan_trips()
-    plan = scan._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "pickup_month" in plan
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        scan.explain(mode="formatted")
+    plan = out.getvalue()
+    assert re.search(r"PartitionFilters: \[[^\n]*pickup_month", plan)
     assert scan.count() == 1
 
 
