@@ -1,7 +1,7 @@
 """Reusable DataFrame building blocks."""
 
 from fareline.operators.measures import Measure, count_of, exact_agg, mean_of, ratio_mean_of, sum_of
-from fareline.operators.topk import top_k
+from fareline.operators.topk import sorted_result, top_k
 from fareline.operators.joins import broadcast_if_small
 
 __all__ = [
@@ -12,5 +12,6 @@ __all__ = [
     "ratio_mean_of",
     "sum_of",
     "top_k",
+    "sorted_result",
     "broadcast_if_small",
 ]

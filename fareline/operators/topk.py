@@ -18,4 +18,21 @@ def top_k(df: DataFrame, n: int, by: list[Column | str], tie_break: list[str] |
     return df.orderBy(*order).limit(n)
 
 
-__all__ = ["top_k"]
+def sorted_result(df: DataFrame, *cols: Column | str) -> DataFrame:
+    """Order a final result whose size is bounded by its groups (months,
+    days, zones, buckets), not by the trips behind it.
+
+    The rows are gathered into one partition and sorted there: one small
+    exchange, where a global ``orderBy`` would first run a sampling job to
+    pick range bounds.  Use ``orderBy`` for anything that grows with the
+    data.
+    """
+    return df.repartition(1).sortWithinPartitions(*cols)
+
+
+def in_order(*cols: Column | str):
+    """``sorted_result`` for ``DataFrame.transform``: ``df.transform(in_order("month"))``."""
+    return lambda df: sorted_result(df, *cols)
+
+
+__all__ = ["top_k", "sorted_result", "in_order"]

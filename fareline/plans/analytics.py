@@ -32,7 +32,7 @@ from fareline.functions.expressions import (
 )
 from fareline.operators.joins import broadcast_if_small
 from fareline.operators.measures import count_of, exact_agg, mean_of, sum_of
-from fareline.operators.topk import top_k
+from fareline.operators.topk import in_order, top_k
 from fareline.plans.reports import PICKUP, TOP_PICKUP_LOCATIONS_QUERY, top_pickup_locations, windowed
 from fareline.plans.sqltext import MONTH_SQL, PAYMENT_SQL, TRIPS_CTE, WITH_WINDOW, cents_sql, mean_sql, sum_sql
 
@@ -58,7 +58,7 @@ def monthly_growth(trips: DataFrame, start: str = DEFAULT_START, end: str = DEFA
         "trip_count",
         "prev_count",
         ratio_half_even(F.col("trip_count") - F.col("prev_count"), F.col("prev_count"), 100, 1).alias("growth_pct"),
-    ).orderBy("month")
+    ).transform(in_order("month"))
 
 
 def daily_cents(trips: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
@@ -84,7 +84,7 @@ def rolling_weekly_revenue(
             from_units(F.col("revenue_cents")).alias("total_revenue"),
             from_units(F.col("window_cents")).alias("revenue_7d"),
         )
-        .orderBy("trip_date")
+        .transform(in_order("trip_date"))
     )
 
 
@@ -98,7 +98,7 @@ def cumulative_revenue_by_year(trips: DataFrame, start: str = DEFAULT_START, end
         "month",
         from_units(F.col("c")).alias("total_revenue"),
         from_units(F.sum("c").over(ytd)).alias("ytd_revenue"),
-    ).orderBy("month")
+    ).transform(in_order("month"))
 
 
 def zone_monthly_rank(
@@ -115,7 +115,7 @@ def zone_monthly_rank(
         counts.withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= n)
         .select("month", "rank", "PULocationID", "trip_count")
-        .orderBy("month", "rank")
+        .transform(in_order("month", "rank"))
     )
 
 
@@ -166,7 +166,7 @@ def daily_count_anomalies(
             (F.sqrt(var_n2.cast("double")) / n).alias("baseline_std"),
             (dev_n.cast("double") / F.sqrt(var_n2.cast("double"))).alias("z_score"),
         )
-        .orderBy("trip_date")
+        .transform(in_order("trip_date"))
     )
 
 
@@ -201,7 +201,7 @@ def fare_percentiles_monthly(
     out = ranked.groupBy("month").agg(*aggs)
     return out.select(
         "month", "trip_count", *[from_units(F.col(f"p{p}")).alias(f"p{p}") for p in percents]
-    ).orderBy("month")
+    ).transform(in_order("month"))
 
 
 def approx_fare_quantiles_monthly(
@@ -220,7 +220,7 @@ def approx_fare_quantiles_monthly(
     )
     return grouped.select(
         "month", "trip_count", *[F.col("q")[i].alias(name) for i, name in enumerate(names)]
-    ).orderBy("month")
+    ).transform(in_order("month"))
 
 
 def approx_distinct_routes_monthly(
@@ -235,7 +235,7 @@ def approx_distinct_routes_monthly(
         windowed(trips, start, end)
         .groupBy(month_start(PICKUP).alias("month"))
         .agg(F.count(F.lit(1)).alias("trip_count"), F.approx_count_distinct(route, rsd).alias("distinct_routes"))
-        .orderBy("month")
+        .transform(in_order("month"))
     )
 
 
@@ -258,7 +258,7 @@ def approx_zone_hour_demand(
             "sampled_trips",
             (F.col("sampled_trips") / F.lit(fraction)).alias("estimated_trips"),
         )
-        .orderBy("PULocationID", "pickup_hour")
+        .transform(in_order("PULocationID", "pickup_hour"))
     )
 
 
@@ -293,7 +293,7 @@ def top_pickup_zones_named(
             "trip_count",
             "total_revenue",
         )
-        .orderBy(F.desc("trip_count"), "PULocationID")
+        .transform(in_order(F.desc("trip_count"), "PULocationID"))
     )
 
 
@@ -314,7 +314,7 @@ def borough_flow_matrix(
         named.groupBy(F.col("pu_borough").alias("pickup_borough"), F.col("do_borough").alias("dropoff_borough"))
         .agg(F.sum("n").alias("trip_count"), F.sum("c").alias("c"))
         .select("pickup_borough", "dropoff_borough", "trip_count", from_units(F.col("c")).alias("total_revenue"))
-        .orderBy("pickup_borough", "dropoff_borough")
+        .transform(in_order("pickup_borough", "dropoff_borough"))
     )
 
 
@@ -337,7 +337,7 @@ def payment_mix_by_borough(
         "payment_method",
         "trip_count",
         ratio_half_even(F.col("trip_count"), F.sum("trip_count").over(total), 100, 2).alias("share_pct"),
-    ).orderBy("pickup_borough", "payment_method")
+    ).transform(in_order("pickup_borough", "payment_method"))
 
 
 def airport_trips_monthly(
@@ -368,7 +368,7 @@ def airport_trips_monthly(
         "airport_dropoffs",
         "airport_trips",
         exact_mean(F.col("c"), F.col("k")).alias("avg_fare"),
-    ).orderBy("month")
+    ).transform(in_order("month"))
 
 
 def vendor_monthly_summary(trips: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
@@ -377,7 +377,7 @@ def vendor_monthly_summary(trips: DataFrame, start: str = DEFAULT_START, end: st
         windowed(trips, start, end),
         [month_start(PICKUP).alias("month"), "VendorID"],
         [count_of(), sum_of("total_revenue", "total_amount"), mean_of("avg_distance", "trip_distance")],
-    ).orderBy("month", "VendorID")
+    ).transform(in_order("month", "VendorID"))
 
 
 # --------------------------------------------------------------------------
@@ -396,7 +396,7 @@ def trip_duration_profile(trips: DataFrame, start: str = DEFAULT_START, end: str
         windowed(trips, start, end),
         [duration_band(secs).alias("duration_band"), duration_band_order(secs).alias("band_order")],
         [count_of(), mean_of("avg_distance", "trip_distance")],
-    ).orderBy("band_order")
+    ).transform(in_order("band_order"))
 
 
 def implausible_speed_trips(
@@ -417,7 +417,7 @@ def implausible_speed_trips(
             F.count(F.when(too_fast, 1)).alias("too_fast"),
             F.count(F.when(no_time, 1)).alias("no_time"),
         )
-        .orderBy("month")
+        .transform(in_order("month"))
     )
 
 
@@ -448,7 +448,7 @@ def fare_component_mismatch(trips: DataFrame) -> DataFrame:
             F.coalesce(F.sum(F.when(diff > 0, diff)), F.lit(0).cast("long")).alias("d"),
         )
         .select("source_month", "row_count", "mismatched", from_units(F.col("d")).alias("abs_difference"))
-        .orderBy("source_month")
+        .transform(in_order("source_month"))
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.operators.topk import in_order
 from fareline.functions.expressions import readable_size, ts_literal, whole_seconds, yyyymm
 from fareline.plans.sqltext import TRIPS_CTE
 
@@ -58,7 +59,7 @@ def partition_row_counts(trips: DataFrame) -> DataFrame:
     return (
         keyed.groupBy("source_month", "pickup_month")
         .agg(F.count(F.lit(1)).alias("row_count"))
-        .orderBy("source_month", "pickup_month")
+        .transform(in_order("source_month", "pickup_month"))
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,12 @@ def backfill_trip_months(
     is replaced whole, months outside it stay.  The result equals loading
     each month alone, in any order, and a rerun changes nothing.
     """
-    return store.replace_source_months(source.range_content(first, last))
+    months = []
+    y, m = divmod(int(first), 100)
+    while y * 100 + m <= int(last):
+        months.append(y * 100 + m)
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return store.replace_source_months(source.range_content(first, last), months=months)
 
 
 def append_trip_month(store: TripStore, source, month_key: int) -> None:
@@ -200,30 +206,38 @@ def load_new_months(store: TripStore, tables, history: DataFrame | None = None)
 # --------------------------------------------------------------------------
 
 
-def publish_dashboards(trips: DataFrame, out_root: str) -> DataFrame:
+def publish_dashboards(trips: DataFrame, out_root: str, parallelism: int = 8) -> DataFrame:
     """Compute each report once, write the sixteen chart tables (each
     replacing its previous version) and return (dashboard, chart,
     row_count) read back from the written tables.
 
     Reports are persisted while their charts are written: they are small
-    aggregates; the trip table itself is never cached.
+    aggregates; the trip table itself is never cached.  Reports, and then
+    charts, are submitted as concurrent Spark jobs from a small thread pool,
+    so the cluster works on several small jobs at once instead of one.
     """
     spark = trips.sparkSession
     needed = sorted({spec.report for spec in DASHBOARDS})
     computed = {name: REPORTS[name](trips).persist() for name in needed}
-    counts = []
+
+    def write_chart(spec) -> str:
+        path = table_path(out_root, spec.dashboard, spec.chart)
+        spec.build(computed[spec.report]).write.mode("overwrite").parquet(path)
+        return path
+
     try:
-        for spec in DASHBOARDS:
-            path = table_path(out_root, spec.dashboard, spec.chart)
-            spec.build(computed[spec.report]).write.mode("overwrite").parquet(path)
-            counts.append(
-                spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-                    F.lit(spec.dashboard).alias("dashboard"), F.lit(spec.chart).alias("chart"), "row_count"
-                )
-            )
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            list(pool.map(lambda df: df.count(), computed.values()))
+            paths = list(pool.map(write_chart, DASHBOARDS))
     finally:
         for df in computed.values():
             df.unpersist()
+    counts = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(spec.dashboard).alias("dashboard"), F.lit(spec.chart).alias("chart"), "row_count"
+        )
+        for spec, path in zip(DASHBOARDS, paths)
+    ]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareline.operators.topk import in_order
 from fareline.functions.expressions import (
     DEFAULT_END,
     DEFAULT_START,
@@ -87,7 +88,7 @@ def trip_quality_report(trips: DataFrame, zones: DataFrame) -> DataFrame:
             weighted(breaks["zone"]).alias("unknown_zone"),
             (F.sum("copies") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
         )
-        .orderBy("source_month")
+        .transform(in_order("source_month"))
     )
 
 
@@ -126,7 +127,7 @@ def duplicate_trip_rows(trips: DataFrame) -> DataFrame:
             (F.col("row_count") - F.col("distinct_rows")).alias("extra_copies"),
             "repeated_groups",
         )
-        .orderBy("source_month")
+        .transform(in_order("source_month"))
     )
 
 
@@ -145,7 +146,7 @@ def unknown_location_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
             F.coalesce("pickup_trips", F.lit(0).cast("long")).alias("pickup_trips"),
             F.coalesce("dropoff_trips", F.lit(0).cast("long")).alias("dropoff_trips"),
         )
-        .orderBy("location_id")
+        .transform(in_order("location_id"))
     )
 
 
@@ -162,7 +163,7 @@ def redelivery_diff(original: DataFrame, corrected: DataFrame) -> DataFrame:
         "removed_rows",
         "added_rows",
         "kept_rows",
-    ).orderBy("source_month")
+    ).transform(in_order("source_month"))
 
 
 def trip_rows_per_month(*tables: DataFrame) -> DataFrame:
@@ -196,7 +197,7 @@ def landing_file_audit(listing: DataFrame, *trip_tables: DataFrame) -> DataFrame
             (F.col("latest.size_bytes") == 0).alias("empty"),
             F.coalesce("trip_rows", F.lit(0).cast("long")).alias("trip_rows"),
         )
-        .orderBy("source_month")
+        .transform(in_order("source_month"))
     )
 
 
@@ -225,7 +226,7 @@ def load_run_status(history: DataFrame) -> DataFrame:
             F.col("ok.finished_at").alias("last_success_at"),
             F.coalesce("stale_running", F.lit(False)).alias("stale_running"),
         )
-        .orderBy("source_month")
+        .transform(in_order("source_month"))
     )
 
 

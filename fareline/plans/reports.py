@@ -32,7 +32,7 @@ from fareline.functions.expressions import (
     whole_miles,
 )
 from fareline.operators.measures import count_of, exact_agg, mean_of, ratio_mean_of, sum_of
-from fareline.operators.topk import top_k
+from fareline.operators.topk import in_order, top_k
 from fareline.plans.sqltext import MONTH_SQL, PAYMENT_SQL, WITH_WINDOW, mean_sql, sum_sql
 
 PICKUP = "tpep_pickup_datetime"
@@ -54,7 +54,7 @@ def monthly_trips(trips: DataFrame, start: str = DEFAULT_START, end: str = DEFAU
             mean_of("avg_fare", "total_amount"),
             mean_of("avg_distance", "trip_distance"),
         ],
-    ).orderBy("month")
+    ).transform(in_order("month"))
 
 
 def daily_revenue(trips: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
@@ -63,7 +63,7 @@ def daily_revenue(trips: DataFrame, start: str = DEFAULT_START, end: str = DEFAU
         windowed(trips, start, end),
         [trip_date(PICKUP).alias("trip_date")],
         [count_of(), sum_of("total_revenue", "total_amount"), sum_of("total_tips", "tip_amount")],
-    ).orderBy("trip_date")
+    ).transform(in_order("trip_date"))
 
 
 def payment_type_monthly(trips: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
@@ -72,7 +72,7 @@ def payment_type_monthly(trips: DataFrame, start: str = DEFAULT_START, end: str
         windowed(trips, start, end),
         [month_start(PICKUP).alias("month"), payment_method("payment_type").alias("payment_method")],
         [count_of(), sum_of("total_revenue", "total_amount")],
-    ).orderBy("month", "payment_method")
+    ).transform(in_order("month", "payment_method"))
 
 
 def fare_distribution(trips: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
@@ -88,7 +88,7 @@ def fare_distribution(trips: DataFrame, start: str = DEFAULT_START, end: str = D
         priced,
         [fare_bucket("total_amount").alias("fare_bucket"), fare_bucket_order("total_amount").alias("bucket_order")],
         [count_of(), ratio_mean_of("avg_tip_pct", tip_ratio, factor=100.0, places=1)],
-    ).orderBy("bucket_order")
+    ).transform(in_order("bucket_order"))
 
 
 def hourly_patterns(trips: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
@@ -97,7 +97,7 @@ def hourly_patterns(trips: DataFrame, start: str = DEFAULT_START, end: str = DEF
         windowed(trips, start, end),
         [hour_of_day(PICKUP).alias("pickup_hour"), iso_weekday(PICKUP).alias("day_of_week")],
         [count_of(), mean_of("avg_fare", "total_amount"), mean_of("avg_tip", "tip_amount")],
-    ).orderBy("day_of_week", "pickup_hour")
+    ).transform(in_order("day_of_week", "pickup_hour"))
 
 
 def top_pickup_locations(
@@ -157,7 +157,7 @@ def passenger_analysis(trips: DataFrame, start: str = DEFAULT_START, end: str =
             mean_of("avg_fare", "total_amount"),
             mean_of("avg_tip", "tip_amount"),
         ],
-    ).orderBy("passengers")
+    ).transform(in_order("passengers"))
 
 
 def distance_vs_fare(trips: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
@@ -169,7 +169,7 @@ def distance_vs_fare(trips: DataFrame, start: str = DEFAULT_START, end: str = DE
         plausible,
         [whole_miles("trip_distance").alias("distance_miles")],
         [mean_of("avg_fare", "total_amount"), mean_of("avg_tip", "tip_amount"), count_of()],
-    ).orderBy("distance_miles")
+    ).transform(in_order("distance_miles"))
 
 
 # Report name -> function, as exposed to ad-hoc SQL.

@@ -155,25 +155,38 @@ class TripStore:
         ordered.write.mode("overwrite").partitionBy("pickup_month").parquet(self.partition_path(source_month))
         self.refresh()
 
-    def replace_source_months(self, content: DataFrame) -> list[int]:
+    def replace_source_months(self, content: DataFrame, months: list[int] | None = None) -> list[int]:
         """Make ``content`` the whole of every source month it holds.
 
         One shuffle and one write for all months: partitions present in the
         content are replaced by dynamic overwrite, and partitions of those
         months that the content no longer has are emptied first.  Source
-        months absent from the content are left as they are.
+        months absent from the content are left as they are.  ``months``
+        may name the source months the content can hold (a backfill range);
+        when the store has nothing stored for them, the pass that lists the
+        content's partitions is skipped.
         """
+        existing = self.partitions()
+        if months is not None and not any(s in set(months) for s, _ in existing):
+            self._write_months(content)
+            return sorted({s for s, _ in self.partitions() if s in set(months)})
         keys = sorted(
             (r[0], r[1]) for r in content.select("source_month", "pickup_month").distinct().collect()
         )
-        months = sorted({s for s, _ in keys})
-        if not months:
+        present = sorted({s for s, _ in keys})
+        if not present:
             return []
         wanted = set(keys)
-        for s, p in self.partitions():
-            if s in months and (s, p) not in wanted:
+        for s, p in existing:
+            if s in present and (s, p) not in wanted:
                 self._empty_partition(s, p)
-        ordered = self._ordered(content.select(*STORED_TRIP_SCHEMA.fieldNames()), ["source_month", "pickup_month"] + FILE_ORDER)
+        self._write_months(content)
+        return present
+
+    def _write_months(self, content: DataFrame) -> None:
+        ordered = self._ordered(
+            content.select(*STORED_TRIP_SCHEMA.fieldNames()), ["source_month", "pickup_month"] + FILE_ORDER
+        )
         (
             ordered.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -181,7 +194,6 @@ class TripStore:
             .parquet(self.trips_path)
         )
         self.refresh()
-        return months
 
     def append_source_month(self, content: DataFrame, source_month: int) -> None:
         """Add ``content`` to source month ``source_month`` without removing

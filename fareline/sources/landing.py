@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareline.session import table_path
 from fareline.sources.trips import conform, read_trip_file, trip_file_name, union_trips
@@ -31,6 +32,58 @@ LISTING = "landing_files"
 HISTORY = "load_history"
 
 
+def _layout(fields: list[tuple[str, T.DataType]]) -> T.StructType:
+    return T.StructType([T.StructField(n, t, True) for n, t in fields])
+
+
+_D, _I, _L, _S, _TS = T.DoubleType(), T.IntegerType(), T.LongType(), T.StringType(), T.TimestampNTZType()
+
+# Column layouts of the landing tables as delivered.  Reads declare them, so
+# no file footer is opened to infer a schema; a column missing from a file
+# reads as NULL and is then handled by ``conform``.
+CURRENT_LAYOUT = _layout(
+    [
+        ("VendorID", _I), ("tpep_pickup_datetime", _TS), ("tpep_dropoff_datetime", _TS),
+        ("passenger_count", _D), ("trip_distance", _D), ("RatecodeID", _D), ("store_and_fwd_flag", _S),
+        ("PULocationID", _I), ("DOLocationID", _I), ("payment_type", _D), ("fare_amount", _D),
+        ("extra", _D), ("mta_tax", _D), ("tip_amount", _D), ("tolls_amount", _D),
+        ("improvement_surcharge", _D), ("total_amount", _D), ("congestion_surcharge", _D),
+        ("airport_fee", _D), ("source_month", _I),
+    ]
+)
+LEGACY_LAYOUT = _layout(
+    [
+        ("VendorID", _L), ("tpep_pickup_datetime", _TS), ("tpep_dropoff_datetime", _TS),
+        ("PULocationID", _L), ("DOLocationID", _L), ("passenger_count", _L), ("trip_distance", _D),
+        ("RatecodeID", _L), ("store_and_fwd_flag", _S), ("payment_type", _L), ("fare_amount", _D),
+        ("extra", _D), ("mta_tax", _D), ("tip_amount", _D), ("tolls_amount", _D), ("total_amount", _D),
+        ("congestion_surcharge", _D), ("Airport_fee", _D), ("ehail_fee", _D), ("source_month", _I),
+    ]
+)
+ZONES_LAYOUT = _layout([("LocationID", _I), ("Borough", _S), ("Zone", _S), ("service_zone", _S)])
+LISTING_LAYOUT = _layout(
+    [
+        ("file_name", _S), ("source_month", _I), ("layout", _S), ("size_bytes", _L),
+        ("delivered_at", _TS), ("checksum", _S), ("url", _S),
+    ]
+)
+HISTORY_LAYOUT = _layout(
+    [
+        ("run_id", _L), ("source_month", _I), ("attempt", _I), ("status", _S),
+        ("started_at", _TS), ("finished_at", _TS),
+    ]
+)
+
+LAYOUTS = {
+    CURRENT: CURRENT_LAYOUT,
+    LEGACY: LEGACY_LAYOUT,
+    REDELIVERIES: CURRENT_LAYOUT,
+    ZONES: ZONES_LAYOUT,
+    LISTING: LISTING_LAYOUT,
+    HISTORY: HISTORY_LAYOUT,
+}
+
+
 class LandingTables:
     """Typed access to a landing folder of ``<table>.parquet`` files."""
 
@@ -42,7 +95,9 @@ class LandingTables:
         return table_path(self.root, f"{table}.parquet")
 
     def table(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        layout = LAYOUTS.get(table)
+        reader = self.spark.read if layout is None else self.spark.read.schema(layout)
+        return reader.parquet(self.path(table))
 
     # Raw tables -----------------------------------------------------------
 
