@@ -193,6 +193,14 @@ def fare_component_mismatch(spark: SparkSession, landing_dir: str) -> DataFrame:
     return analytics.fare_component_mismatch(_trips(spark, landing_dir))
 
 
+def tip_rate_by_zone_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.tip_rate_by_zone_monthly(_trips(spark, landing_dir))
+
+
+def congestion_fee_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.congestion_fee_monthly(_trips(spark, landing_dir))
+
+
 # Data quality -----------------------------------------------------------------------
 
 

@@ -421,6 +421,45 @@ def implausible_speed_trips(
     )
 
 
+def tip_rate_by_zone_monthly(trips: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Per pickup month and zone, the card-paid trips (payment type 1, the
+    only ones whose tips are recorded), how many were tipped, the tipped
+    share in percent (2 places, half to even) and the mean tip."""
+    card = windowed(trips, start, end).where(F.col("payment_type") == 1)
+    grouped = card.groupBy(month_start(PICKUP).alias("month"), "PULocationID").agg(
+        F.count(F.lit(1)).alias("card_trips"),
+        F.count(F.when(F.col("tip_amount") > 0, 1)).alias("tipped_trips"),
+        F.sum(cents("tip_amount")).alias("c"),
+        F.count("tip_amount").alias("k"),
+    )
+    return grouped.select(
+        "month",
+        "PULocationID",
+        "card_trips",
+        "tipped_trips",
+        ratio_half_even(F.col("tipped_trips"), F.col("card_trips"), 100, 2).alias("tip_rate_pct"),
+        exact_mean(F.col("c"), F.col("k")).alias("avg_tip"),
+    ).transform(in_order("month", "PULocationID"))
+
+
+def congestion_fee_monthly(trips: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Per pickup month: trips, trips charged the congestion surcharge, their
+    share in percent and the surcharge revenue (unreported fees count 0)."""
+    fee = F.coalesce(F.col("congestion_surcharge"), F.lit(0.0))
+    grouped = windowed(trips, start, end).groupBy(month_start(PICKUP).alias("month")).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.count(F.when(fee > 0, 1)).alias("charged_trips"),
+        F.sum(cents(fee)).alias("c"),
+    )
+    return grouped.select(
+        "month",
+        "trip_count",
+        "charged_trips",
+        ratio_half_even(F.col("charged_trips"), F.col("trip_count"), 100, 2).alias("charged_pct"),
+        from_units(F.col("c")).alias("congestion_revenue"),
+    ).transform(in_order("month"))
+
+
 # Charged parts that should add up to total_amount.
 FARE_PARTS = [
     "fare_amount",
@@ -470,6 +509,8 @@ __all__ = [
     "trip_duration_profile",
     "implausible_speed_trips",
     "fare_component_mismatch",
+    "tip_rate_by_zone_monthly",
+    "congestion_fee_monthly",
 ]
 
 
@@ -590,3 +631,17 @@ SELECT source_month, CAST(count(*) AS BIGINT) AS row_count,
        CAST(count(*) FILTER (WHERE diff > 0.005) AS BIGINT) AS mismatched,
        round_even(coalesce(sum(diff) FILTER (WHERE diff > 0.005), 0), 2) + 0.0 AS abs_difference
 FROM d GROUP BY 1 ORDER BY 1"""
+
+TIP_RATE_BY_ZONE_MONTHLY_SQL = f"""{WITH_WINDOW}
+SELECT {MONTH_SQL} AS month, PULocationID, CAST(count(*) AS BIGINT) AS card_trips,
+       CAST(count(*) FILTER (WHERE tip_amount > 0) AS BIGINT) AS tipped_trips,
+       round_even(100.0 * count(*) FILTER (WHERE tip_amount > 0) / count(*), 2) + 0.0 AS tip_rate_pct,
+       {mean_sql('tip_amount')} AS avg_tip
+FROM win WHERE payment_type = 1 GROUP BY 1, 2 ORDER BY 1, 2"""
+
+CONGESTION_FEE_MONTHLY_SQL = f"""{WITH_WINDOW}
+SELECT {MONTH_SQL} AS month, CAST(count(*) AS BIGINT) AS trip_count,
+       CAST(count(*) FILTER (WHERE coalesce(congestion_surcharge, 0) > 0) AS BIGINT) AS charged_trips,
+       round_even(100.0 * count(*) FILTER (WHERE coalesce(congestion_surcharge, 0) > 0) / count(*), 2) + 0.0 AS charged_pct,
+       {sum_sql('coalesce(congestion_surcharge, 0)')} AS congestion_revenue
+FROM win GROUP BY 1 ORDER BY 1"""

@@ -90,6 +90,30 @@ class TripStore:
             path = table_path(path, f"pickup_month={int(pickup_month)}")
         return path
 
+    # Creating ------------------------------------------------------------------------
+
+    def create_tables(self) -> list[str]:
+        """Create whichever of the three tables do not exist yet, empty and
+        with their declared schemas; existing tables are left as they are,
+        so this is safe to repeat.  Returns the tables it created."""
+        made = []
+        spark = self.spark
+        for name, path, schema in (
+            ("trips", self.trips_path, STORED_TRIP_SCHEMA),
+            ("zones", self.zones_path, ZONE_SCHEMA),
+            ("load_log", self.log_path, LOAD_LOG_SCHEMA),
+        ):
+            hpath, fs = self._fs(path)
+            if fs.exists(hpath):
+                continue
+            writer = spark.createDataFrame([], schema).write.mode("errorifexists")
+            if name == "trips":
+                writer = writer.partitionBy("source_month", "pickup_month")
+            writer.parquet(path)
+            made.append(name)
+        self.refresh()
+        return made
+
     # Reading -----------------------------------------------------------------------
 
     def read_trips(self) -> DataFrame:

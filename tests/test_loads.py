@@ -238,6 +238,9 @@ def test_zone_csv_by_header_and_rerun(spark, scratch):
 
 def test_empty_store(spark, scratch):
     store = TripStore(spark, os.path.join(scratch, "store"))
+    assert store.create_tables() == ["trips", "zones", "load_log"]
+    assert store.create_tables() == []
+    assert store.read_zones().count() == 0 and store.read_log().count() == 0
     trips = store.read_trips()
     for report in reports.REPORTS.values():
         assert report(trips).count() == 0
