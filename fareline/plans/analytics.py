@@ -515,7 +515,7 @@ __all__ = [
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results as DuckDB SQL, for the tests
 # --------------------------------------------------------------------------
 
 MONTHLY_GROWTH_SQL = f"""{WITH_WINDOW},

@@ -204,7 +204,7 @@ def chart_from_trips(trips: DataFrame, chart: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB): each chart over its report's SQL
+# DuckDB SQL for each chart over its report's SQL, for the tests
 # --------------------------------------------------------------------------
 
 

@@ -92,7 +92,7 @@ def storage_footprint(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results as DuckDB SQL, for the tests
 # --------------------------------------------------------------------------
 
 # Default month checked by the month count job.

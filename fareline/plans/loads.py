@@ -22,8 +22,8 @@ from fareline.plans.quality import normalized_status
 from fareline.plans import reports as R
 from fareline.plans.reports import REPORTS
 from fareline.plans.sqltext import TRIPS_CTE, WITH_WINDOW
-from fareline.schema import LOAD_LOG_SCHEMA
-from fareline.session import table_path
+from fareline.schema import LOAD_LOG_SCHEMA, STORED_TRIP_SCHEMA
+from fareline.session import table_path, work_path
 from fareline.sinks.store import MissingMonthError, TripStore
 
 # Months loaded by default when a range is not given.
@@ -86,12 +86,15 @@ def dedup_stored_trips(store: TripStore) -> None:
     """Rewrite the stored trips keeping each exact repeated row once.
 
     Distinct rows come from a hash aggregate that combines copies before
-    the shuffle; the result is checkpointed to the shared checkpoint
-    folder, cutting its lineage to the files it replaces, and then written
-    back partition by partition.
+    the shuffle.  They are written once to a staging table in the shared
+    checkpoint folder, which cuts their lineage to the files they replace,
+    and then written back partition by partition.  A stop at any point
+    leaves every partition either old or deduplicated, so a rerun finishes
+    the job.
     """
-    distinct = store.read_trips().dropDuplicates().checkpoint(eager=True)
-    store.rewrite_trips(distinct)
+    staging = work_path(store.spark, "dedup-staging")
+    store.read_trips().dropDuplicates().write.parquet(staging)
+    store.rewrite_trips(store.spark.read.schema(STORED_TRIP_SCHEMA).parquet(staging))
 
 
 # --------------------------------------------------------------------------
@@ -266,7 +269,7 @@ def report_view_summary(spark: SparkSession, names: list[str]) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB): the stored table each load job leaves behind
+# DuckDB SQL for the stored table each load job leaves behind, for the tests
 # --------------------------------------------------------------------------
 
 # Month the single-month load jobs use by default.

@@ -231,7 +231,7 @@ def load_run_status(history: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results as DuckDB SQL, for the tests
 # --------------------------------------------------------------------------
 
 _ALL_TRIP_COLUMNS = ", ".join(TRIP_COLUMN_NAMES + ["source_month"])

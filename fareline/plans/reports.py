@@ -188,7 +188,7 @@ REPORTS = {
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for each report
+# The same results as DuckDB SQL, for the tests
 # --------------------------------------------------------------------------
 
 MONTHLY_TRIPS_QUERY = f"""SELECT {MONTH_SQL} AS month, CAST(count(*) AS BIGINT) AS trip_count,

@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments used by the reference SQL of each job.
+"""DuckDB SQL fragments shared by the check SQL of the jobs.
 
 The jobs are DataFrame plans; beside many of them sits a SQL text that
 computes the same result in DuckDB over the same landing tables (registered

@@ -239,8 +239,9 @@ class TripStore:
     def rewrite_trips(self, rows: DataFrame) -> None:
         """Replace the stored partitions ``rows`` covers with ``rows``.
 
-        ``rows`` must not read from the store's own files lazily; pass a
-        checkpointed frame when it is derived from the store.
+        ``rows`` must not read from the store's own files lazily; when it is
+        derived from the store, write it to a staging table first and pass
+        that table.
         """
         self.replace_source_months(rows)
 
