@@ -28,17 +28,19 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-8,
     max_iter: int = 300,
+    check_every: int = 5,
 ) -> DataFrame:
     """Stationary PageRank of the graph ``edges(src, dst, weight)``.
 
     Nodes are every id occurring as src or dst; ranks sum to 1.  Iterates
-    until the L1 change over a step is below ``tol`` or ``max_iter`` steps.
+    until the L1 change over a step is below ``tol`` (tested every
+    ``check_every`` steps) or ``max_iter`` steps.
 
     The edge table carries a zero-weight self edge per node, so a step's
     aggregate also brings every node's previous rank and no-out-edge flag
-    along and the rank table is read once.  A small aggregate over the
-    written step gives the rank now held by nodes without outgoing edges
-    and the L1 change, which the next step needs as plain numbers.
+    along and the rank table is read once.  The rank held by nodes without
+    outgoing edges enters each step as a scalar subquery over the previous
+    step, so a step is one action.
     """
     spark = edges.sparkSession
     work = work_path(spark, "pagerank")
@@ -59,15 +61,9 @@ def pagerank(
     links.unionByName(selves).write.mode("overwrite").parquet(table_path(work, "edges"))
     norm = spark.read.parquet(table_path(work, "edges"))
     nodes.write.mode("overwrite").parquet(table_path(work, "nodes"))
-    counts = (
-        spark.read.parquet(table_path(work, "nodes"))
-        .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("dangling"), 1)).alias("held_nodes"))
-        .first()
-    )
-    n = counts["n"]
+    n = spark.read.parquet(table_path(work, "nodes")).count()
     if not n:
         return spark.createDataFrame([], "node int, rank double")
-    held = counts["held_nodes"] / n
     path = table_path(work, "ranks-0")
     spark.read.parquet(table_path(work, "nodes")).select(
         "node", "dangling", F.lit(1.0 / n).alias("rank")
@@ -75,10 +71,13 @@ def pagerank(
     files = max(1, -(-n // ROWS_PER_FILE))
     for step in range(1, max_iter + 1):
         ranks = spark.read.parquet(path)
+        # Rank held by nodes without outgoing edges, as a scalar subquery
+        # evaluated within this step's job.
+        held = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * held
         if n <= MAX_BROADCAST_NODES:
             # One row per node, counted above.
             ranks = F.broadcast(ranks)
-        base = (1.0 - damping) / n + damping * held / n
         path = table_path(work, f"ranks-{step}")
         (
             ranks.join(norm, ranks["node"] == norm["src"])
@@ -88,22 +87,15 @@ def pagerank(
                 F.sum(F.col("rank") * F.col("own")).alias("old"),
                 F.max(F.when(F.col("own") > 0, F.col("dangling"))).alias("dangling"),
             )
-            .select("node", "dangling", (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"), "old")
+            .select("node", "dangling", (base + F.lit(damping) * F.col("c")).alias("rank"), "old")
             .coalesce(files)
             .write.mode("overwrite")
             .parquet(path)
         )
-        metrics = (
-            spark.read.parquet(path)
-            .agg(
-                F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("held"),
-                F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-            )
-            .first()
-        )
-        held = metrics["held"] or 0.0
-        if metrics["delta"] is not None and metrics["delta"] < tol:
-            break
+        if step % check_every == 0:
+            delta = spark.read.parquet(path).agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+            if delta is not None and delta < tol:
+                break
     return spark.read.parquet(path).select("node", "rank")
 
 
