@@ -134,12 +134,16 @@ def _now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
 
-def load_new_months(store: TripStore, tables, history: DataFrame | None = None) -> DataFrame:
+def load_new_months(
+    store: TripStore, tables, history: DataFrame | None = None, listing: DataFrame | None = None
+) -> DataFrame:
     """Load every landed month not yet loaded successfully, or delivered
     again since, and report what was loaded.
 
-    ``tables`` is a ``LandingTables``: its listing decides what is due, its
-    re-deliveries supply the content of months delivered more than once.
+    ``tables`` supplies month contents (``LandingTables`` takes months
+    delivered more than once from its re-deliveries; ``MonthlyFiles`` reads
+    the file now at the month's path).  ``listing`` (default: the landing
+    tables' listing) decides what is due.
     Past runs are ``history`` plus this store's own load log.  Each due
     month is logged as running, all due months are replaced in one write,
     and each is then logged with its outcome, so a rerun after a stop picks
@@ -149,7 +153,7 @@ def load_new_months(store: TripStore, tables, history: DataFrame | None = None)
     spark = store.spark
     own = store.read_log().select("source_month", "status", "started_at")
     runs = own if history is None else history.select("source_month", "status", "started_at").unionByName(own)
-    listing = tables.listing
+    listing = tables.listing if listing is None else listing
     latest = latest_deliveries(listing)
     due = due_months(listing, runs)
     plan = due.select("source_month", "file_name", "delivered_at", "deliveries").orderBy("source_month").collect()

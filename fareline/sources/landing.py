@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareline.schema import STORED_TRIP_SCHEMA
 from fareline.session import table_path
 from fareline.sources.trips import conform, read_trip_file, trip_file_name, union_trips
 
@@ -174,30 +175,44 @@ class LandingTables:
 
 class MonthlyFiles:
     """A landing directory of monthly files ``yellow_tripdata_YYYY-MM.parquet``
-    (either layout), with corrected re-deliveries in a sub-folder."""
+    in either layout.  A corrected re-delivery replaces the month's file in
+    place, so a month's content is always the file now at its path."""
 
-    def __init__(self, spark: SparkSession, root: str, corrected_dir: str = "corrected"):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.corrected_dir = corrected_dir
 
-    def file_path(self, month_key: int, corrected: bool = False) -> str:
-        parts = [self.corrected_dir] if corrected else []
-        return table_path(self.root, *parts, trip_file_name(month_key))
+    def file_path(self, month_key: int) -> str:
+        return table_path(self.root, trip_file_name(month_key))
 
     def month_content(self, month_key: int, corrected: bool = False) -> DataFrame:
         """Read and conform one monthly file; a missing file raises before
         anything is written."""
         from fareline.sinks.store import MissingMonthError
 
-        path = self.file_path(month_key, corrected)
+        path = self.file_path(month_key)
         try:
             raw = read_trip_file(self.spark, path)
         except Exception as exc:
             raise MissingMonthError(f"cannot read {path}") from exc
         return conform(raw, source_month=month_key, stored=True)
 
+    def months_content(self, months: DataFrame, corrected: bool = False) -> DataFrame:
+        """Conformed content of the files of several months.  Each file keeps
+        its own layout until conformed, so the month list (one row per
+        month) is read on the driver to open the files."""
+        keys = sorted({int(r[0]) for r in months.select("source_month").collect()})
+        frames = [self.month_content(k) for k in keys]
+        if not frames:
+            return self.spark.createDataFrame([], STORED_TRIP_SCHEMA)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
     def range_content(self, first: int, last: int) -> DataFrame:
+        """Conformed content of every monthly file present from ``first`` to
+        ``last`` (``yyyymm``, inclusive)."""
         months = []
         y, m = divmod(int(first), 100)
         while y * 100 + m <= int(last):
@@ -215,6 +230,3 @@ class MonthlyFiles:
         for f in frames[1:]:
             out = out.unionByName(f)
         return out
-
-
-__all__ = ["LandingTables", "MonthlyFiles", "CURRENT", "LEGACY", "REDELIVERIES", "ZONES", "LISTING", "HISTORY"]

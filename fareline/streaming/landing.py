@@ -29,9 +29,17 @@ DELIVERY_COLUMNS = ["source_month", "file_name", "delivered_at", "size_bytes"]
 
 def listing_from_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """A delivery stream from the files of a landing folder: name, size and
-    modification time, without reading file contents."""
+    modification time, without reading file contents.
+
+    The file source remembers paths it has seen, so a file rewritten under
+    the same name is not delivered again by this stream; reload such a
+    month with ``load_trip_month``, or feed the loader a listing stream in
+    which every delivery is its own row.  Spark's file scan skips
+    zero-length files, so an empty file never appears here as a delivery.
+    """
     files = (
         spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
         .option("pathGlobFilter", "yellow_tripdata_*.parquet")
         .load(landing_dir)
         .select("path", "modificationTime", "length")

@@ -108,3 +108,40 @@ def test_load_new_months_second_run_is_empty(spark, sf0001, scratch):
     assert first and all(r.rows_loaded > 0 for r in first)
     again = loads.load_new_months(store, land, land.history).collect()
     assert again == []
+
+
+def test_file_landing_stream_loads_new_files(spark, scratch):
+    from fareline.sources.landing import MonthlyFiles
+
+    land = os.path.join(scratch, "landing")
+    jan = trip_rows(spark, [dict(pickup=f"2023-01-{d:02d} 10:00:00") for d in range(1, 4)], 202301).drop("source_month")
+    feb = trip_rows(spark, [dict(pickup="2023-02-01 10:00:00"), dict(pickup="2023-01-31 22:00:00")], 202302).drop("source_month")
+    apr = trip_rows(spark, [dict(pickup="2023-04-05 10:00:00")], 202304).drop("source_month")
+    _write_file(jan, land, "yellow_tripdata_2023-01.parquet", scratch)
+    _write_file(feb, land, "yellow_tripdata_2023-02.parquet", scratch)
+    # An empty file: the file scan skips zero-length files, so it is never
+    # delivered and its month is not touched.
+    empty = os.path.join(land, "yellow_tripdata_2023-03.parquet")
+    open(empty, "wb").close()
+    _CLOCK[0] += 100
+    os.utime(empty, (_CLOCK[0], _CLOCK[0]))
+    store = TripStore(spark, os.path.join(scratch, "store"))
+    source = MonthlyFiles(spark, land)
+    ckpt = os.path.join(scratch, "ckpt")
+
+    def run():
+        listing = streaming.listing_from_files(spark, land)
+        streaming.start_landing_loader(listing, store, source, ckpt).awaitTermination()
+
+    def counts():
+        grouped = store.read_trips().groupBy("pickup_month").agg(F.count(F.lit(1)).alias("n"))
+        return {r.pickup_month: r.n for r in grouped.collect()}
+
+    run()
+    assert counts() == {202301: 4, 202302: 1}
+    _write_file(apr, land, "yellow_tripdata_2023-04.parquet", scratch)
+    run()
+    run()
+    assert counts() == {202301: 4, 202302: 1, 202304: 1}
+    statuses = {(r.source_month, r.status) for r in store.read_log().collect()}
+    assert (202304, "success") in statuses and not any(m == 202303 for m, _ in statuses)
