@@ -277,3 +277,18 @@ def test_storage_footprint_matches_file_system(spark, scratch):
         if f.endswith(".parquet") and not f.startswith(".")
     ]
     assert (row.total_bytes, row.file_count) == (sum(sizes), len(sizes))
+
+
+def test_report_views_take_sql_parameters(spark, sf0001):
+    from fareline.sources.landing import LandingTables
+
+    trips = LandingTables(spark, sf0001).trips()
+    names = loads.register_report_views(spark, trips)
+    assert names[0] == "trips" and len(names) == 11
+    got = loads.query_reports(
+        spark, "SELECT count(*) AS n FROM monthly_trips WHERE month >= :m", m=dt.date(2023, 1, 1)
+    ).first().n
+    want = reports.monthly_trips(trips).where(F.col("month") >= dt.date(2023, 1, 1)).count()
+    assert got == want
+    summary = {r.view_name: r.row_count for r in loads.report_view_summary(spark, names).collect()}
+    assert summary["monthly_trips"] == reports.monthly_trips(trips).count()
