@@ -343,7 +343,7 @@ def stream_monthly_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
     after every available file has been processed."""
     land = LandingTables(spark, landing_dir)
     work = work_path(spark, "monthly-stream")
-    trips = streaming.trip_stream(spark, [(landing_dir, f"{CURRENT}.parquet"), (landing_dir, f"{LEGACY}.parquet")])
+    trips = streaming.trip_stream(spark, [land.stream_source(CURRENT), land.stream_source(LEGACY)])
     report = table_path(work, "report")
     streaming.start_monthly_report(trips, report, table_path(work, "checkpoint")).awaitTermination()
     return spark.read.parquet(report)
@@ -354,7 +354,7 @@ def stream_hourly_counts_watermarked(spark: SparkSession, landing_dir: str) -> D
     allowance; returns the hours closed so far."""
     land = LandingTables(spark, landing_dir)
     work = work_path(spark, "hourly-stream")
-    trips = streaming.trip_stream(spark, [(landing_dir, f"{LEGACY}.parquet"), (landing_dir, f"{CURRENT}.parquet")])
+    trips = streaming.trip_stream(spark, [land.stream_source(LEGACY), land.stream_source(CURRENT)])
     out = table_path(work, "hourly_counts")
     streaming.start_hourly_counts(trips, out, table_path(work, "checkpoint")).awaitTermination()
     return spark.read.parquet(out)
@@ -366,7 +366,8 @@ def stream_new_trip_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     land = LandingTables(spark, landing_dir)
     store = _new_store(spark)
     schema = land.listing.schema
-    listing = spark.readStream.schema(schema).option("pathGlobFilter", f"{LISTING}.parquet").parquet(landing_dir)
+    folder, glob = land.stream_source(LISTING)
+    listing = spark.readStream.schema(schema).option("pathGlobFilter", glob).parquet(folder)
     ckpt = table_path(work_path(spark, "landing-stream"), "checkpoint")
     streaming.start_landing_loader(listing, store, land, ckpt).awaitTermination()
     return store.read_trips()

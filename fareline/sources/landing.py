@@ -95,6 +95,16 @@ class LandingTables:
     def path(self, table: str) -> str:
         return table_path(self.root, f"{table}.parquet")
 
+    def stream_source(self, table: str) -> tuple[str, str]:
+        """(folder, file-name glob) under which a streaming file source finds
+        the table's files, whether the table is one file or a folder."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+            return self.path(table), "*.parquet"
+        return self.root, f"{table}.parquet"
+
     def table(self, table: str) -> DataFrame:
         layout = LAYOUTS.get(table)
         reader = self.spark.read if layout is None else self.spark.read.schema(layout)
