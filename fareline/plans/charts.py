@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.expressions import cents, half_even_div
+from fareline.functions.expressions import cents
 from fareline.operators.topk import top_k
 from fareline.plans import reports as R
 from fareline.plans.sqltext import WITH_WINDOW

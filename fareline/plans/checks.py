@@ -63,6 +63,17 @@ def partition_row_counts(trips: DataFrame) -> DataFrame:
     )
 
 
+def file_row_counts(store_trips: DataFrame) -> DataFrame:
+    """Rows per stored data file, from the file-source metadata column of a
+    frame read straight from Parquet (no data column is decoded)."""
+    return (
+        store_trips.select(F.col("_metadata.file_path").alias("file_path"))
+        .groupBy("file_path")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .transform(in_order("file_path"))
+    )
+
+
 def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     """(path, size) of every data file under ``path``, as the file system
     lists them; names starting with '_' or '.' (markers, checksums) are not

@@ -292,3 +292,13 @@ def test_report_views_take_sql_parameters(spark, sf0001):
     assert got == want
     summary = {r.view_name: r.row_count for r in loads.report_view_summary(spark, names).collect()}
     assert summary["monthly_trips"] == reports.monthly_trips(trips).count()
+
+
+def test_rows_per_stored_file_add_up(spark, scratch):
+    land = os.path.join(scratch, "landing")
+    write_month(land, 202310, [trip("2023-10-02 09:00:00"), trip("2023-09-30 09:00:00"), trip("2023-10-03 09:00:00")])
+    store = TripStore(spark, os.path.join(scratch, "store"))
+    loads.load_trip_month(store, MonthlyFiles(spark, land), 202310)
+    per_file = checks.file_row_counts(store.read_trips()).collect()
+    assert sum(r.row_count for r in per_file) == 3
+    assert {r.file_path.split("pickup_month=")[1].split("/")[0] for r in per_file} == {"202309", "202310"}
