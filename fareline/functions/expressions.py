@@ -139,8 +139,13 @@ def duration_micros(start: Column | str, end: Column | str) -> Column:
 
 
 def cents(x: Column | str, scale: int = 2) -> Column:
-    """A value with ``scale`` exact decimals as a long count of its units."""
-    return F.rint(col(x) * (10**scale)).cast("long")
+    """A value with ``scale`` exact decimals as a long count of its units.
+
+    NaN, infinities and values beyond the long range become NULL rather
+    than failing the job (casts raise under ANSI mode); means count only
+    the values that converted.
+    """
+    return F.rint(col(x) * (10**scale)).try_cast("long")
 
 
 def half_even_div(num: Column, den: Column) -> Column:

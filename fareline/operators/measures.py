@@ -67,8 +67,9 @@ def exact_agg(df: DataFrame, keys: list, measures: list[Measure]) -> DataFrame:
             aggs.append(F.sum(cents(m.column, m.places)).alias(s))
             finish.append(from_units(F.col(s), m.places).alias(m.name))
         elif m.kind == "mean":
-            aggs.append(F.sum(cents(m.column, m.places)).alias(s))
-            aggs.append(F.count(m.column).alias(n))
+            units = cents(m.column, m.places)
+            aggs.append(F.sum(units).alias(s))
+            aggs.append(F.count(units).alias(n))
             finish.append(exact_mean(F.col(s), F.col(n), m.places).alias(m.name))
         elif m.kind == "ratio_mean":
             aggs.append(F.avg(m.column).alias(s))

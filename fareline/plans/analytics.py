@@ -360,7 +360,7 @@ def airport_trips_monthly(
         F.count(F.when(is_do, 1)).alias("airport_dropoffs"),
         F.count(F.lit(1)).alias("airport_trips"),
         F.sum(cents("total_amount")).alias("c"),
-        F.count("total_amount").alias("k"),
+        F.count(cents("total_amount")).alias("k"),
     )
     return grouped.select(
         "month",
@@ -430,7 +430,7 @@ def tip_rate_by_zone_monthly(trips: DataFrame, start: str = DEFAULT_START, end:
         F.count(F.lit(1)).alias("card_trips"),
         F.count(F.when(F.col("tip_amount") > 0, 1)).alias("tipped_trips"),
         F.sum(cents("tip_amount")).alias("c"),
-        F.count("tip_amount").alias("k"),
+        F.count(cents("tip_amount")).alias("k"),
     )
     return grouped.select(
         "month",

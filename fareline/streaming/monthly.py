@@ -35,9 +35,9 @@ def monthly_report_stream(trips: DataFrame, start: str = DEFAULT_START, end: str
         .agg(
             F.count(F.lit(1)).alias("trip_count"),
             F.sum(cents("total_amount")).alias("amount_cents"),
-            F.count("total_amount").alias("amount_n"),
+            F.count(cents("total_amount")).alias("amount_n"),
             F.sum(cents("trip_distance")).alias("distance_cents"),
-            F.count("trip_distance").alias("distance_n"),
+            F.count(cents("trip_distance")).alias("distance_n"),
         )
     )
 

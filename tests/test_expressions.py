@@ -83,3 +83,11 @@ def test_readable_size(spark):
     df = spark.createDataFrame([(s,) for s in sizes], "b long")
     got = [r.s for r in df.select(E.readable_size("b").alias("s")).collect()]
     assert got == ["0.00 B", "1023.00 B", "1.00 KiB", "1.50 KiB", "1.00 MiB", "5.00 GiB", "3.00 TiB"]
+
+
+def test_cents_tolerate_nan_and_overflow(spark):
+    from fareline.operators.measures import exact_agg, mean_of, sum_of
+
+    df = spark.createDataFrame([(1.0,), (float("nan"),), (1e30,), (2.01,)], "x double")
+    row = exact_agg(df, [], [sum_of("s", "x"), mean_of("m", "x")]).first()
+    assert (row.s, row.m) == (3.01, 1.5)
