@@ -67,23 +67,46 @@ class TripStore:
                 return True
         return False
 
-    def partitions(self) -> list[tuple[int, int]]:
+    def partitions(self, source_months: list[int] | None = None) -> list[tuple[int, int]]:
         """(source_month, pickup_month) of every partition directory that
-        holds a data file.  A directory listing: no file is opened."""
-        hpath, fs = self._fs(self.trips_path)
+        holds a data file, optionally only under the given source months.
+        A directory listing: no file is opened."""
+        roots = (
+            [self.trips_path]
+            if source_months is None
+            else [self.partition_path(s) for s in sorted(set(source_months))]
+        )
         found: set[tuple[int, int]] = set()
-        if not fs.exists(hpath):
-            return []
-        it = fs.listFiles(hpath, True)
-        while it.hasNext():
-            p = it.next().getPath()
-            if p.getName().startswith(("_", ".")):
+        for root in roots:
+            hpath, fs = self._fs(root)
+            if not fs.exists(hpath):
                 continue
-            m = PARTITION_DIR.search(str(p.getParent().toUri().getPath()))
-            if m:
-                found.add((int(m.group(1)), int(m.group(2))))
+            it = fs.listFiles(hpath, True)
+            while it.hasNext():
+                p = it.next().getPath()
+                if p.getName().startswith(("_", ".")):
+                    continue
+                m = PARTITION_DIR.search(str(p.getParent().toUri().getPath()))
+                if m:
+                    found.add((int(m.group(1)), int(m.group(2))))
         return sorted(found)
 
+    def pickup_month_partitions(self, pickup_month: int) -> list[int]:
+        """Source months that hold a partition directory for ``pickup_month``
+        (one glob over the directory names)."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(
+            table_path(self.trips_path, "source_month=*", f"pickup_month={int(pickup_month)}")
+        )
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        statuses = fs.globStatus(pattern) or []
+        months = set()
+        for st in statuses:
+            m = PARTITION_DIR.search(str(st.getPath().toUri().getPath()))
+            if m and self._has_data(str(st.getPath())):
+                months.add(int(m.group(1)))
+        return sorted(months)
+
     def partition_path(self, source_month: int, pickup_month: int | None = None) -> str:
         path = table_path(self.trips_path, f"source_month={int(source_month)}")
         if pickup_month is not None:
@@ -190,10 +213,9 @@ class TripStore:
         when the store has nothing stored for them, the pass that lists the
         content's partitions is skipped.
         """
-        existing = self.partitions()
-        if months is not None and not any(s in set(months) for s, _ in existing):
+        if months is not None and not self.partitions(months):
             self._write_months(content)
-            return sorted({s for s, _ in self.partitions() if s in set(months)})
+            return sorted({s for s, _ in self.partitions(months)})
         keys = sorted(
             (r[0], r[1]) for r in content.select("source_month", "pickup_month").distinct().collect()
         )
@@ -201,8 +223,8 @@ class TripStore:
         if not present:
             return []
         wanted = set(keys)
-        for s, p in existing:
-            if s in present and (s, p) not in wanted:
+        for s, p in self.partitions(present):
+            if (s, p) not in wanted:
                 self._empty_partition(s, p)
         self._write_months(content)
         return present
@@ -230,7 +252,7 @@ class TripStore:
     def drop_pickup_month(self, pickup_month: int) -> list[int]:
         """Remove every stored trip picked up in ``pickup_month``, whichever
         file it came from; returns the source months touched."""
-        touched = [s for s, p in self.partitions() if p == int(pickup_month)]
+        touched = self.pickup_month_partitions(pickup_month)
         for s in touched:
             self._empty_partition(s, pickup_month)
         self.refresh()
