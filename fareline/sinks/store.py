@@ -211,10 +211,12 @@ class TripStore:
         months absent from the content are left as they are.  ``months``
         may name the source months the content can hold (a backfill range);
         when the store has nothing stored for them, the pass that lists the
-        content's partitions is skipped.
+        content's partitions is skipped and the rows are appended, as there
+        is nothing to replace.  A run stopped midway leaves partitions
+        behind, so its rerun takes the replacing path.
         """
         if months is not None and not self.partitions(months):
-            self._write_months(content)
+            self._write_months(content, replace=False)
             return sorted({s for s, _ in self.partitions(months)})
         keys = sorted(
             (r[0], r[1]) for r in content.select("source_month", "pickup_month").distinct().collect()
@@ -229,16 +231,15 @@ class TripStore:
         self._write_months(content)
         return present
 
-    def _write_months(self, content: DataFrame) -> None:
+    def _write_months(self, content: DataFrame, replace: bool = True) -> None:
         ordered = self._ordered(
             content.select(*STORED_TRIP_SCHEMA.fieldNames()), ["source_month", "pickup_month"] + FILE_ORDER
         )
-        (
-            ordered.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_month", "pickup_month")
-            .parquet(self.trips_path)
-        )
+        writer = ordered.write.partitionBy("source_month", "pickup_month")
+        if replace:
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.trips_path)
+        else:
+            writer.mode("append").parquet(self.trips_path)
         self.refresh()
 
     def append_source_month(self, content: DataFrame, source_month: int) -> None:
