@@ -55,10 +55,12 @@ def chart_data(
 
 
 def chart_monthly_trip_count(monthly: DataFrame) -> DataFrame:
+    """Trips per month, largest first (at most 100 months)."""
     return chart_data(monthly, ["month"], "trip_count", 100)
 
 
 def chart_monthly_revenue(monthly: DataFrame) -> DataFrame:
+    """Revenue per month, largest first (at most 100 months)."""
     return chart_data(monthly, ["month"], "total_revenue", 100)
 
 
@@ -117,14 +119,17 @@ def chart_avg_fare_by_hour(hourly: DataFrame) -> DataFrame:
 
 
 def chart_avg_fare_over_time(monthly: DataFrame) -> DataFrame:
+    """Mean charge per month, largest first (at most 100 months)."""
     return chart_data(monthly, ["month"], "avg_fare", 100)
 
 
 def chart_top_pickup_zones(pickups: DataFrame) -> DataFrame:
+    """Trips of the 30 busiest pickup zones."""
     return chart_data(pickups, ["PULocationID"], "trip_count", 30)
 
 
 def chart_top_dropoff_zones(dropoffs: DataFrame) -> DataFrame:
+    """Trips of the 30 busiest dropoff zones."""
     return chart_data(dropoffs, ["DOLocationID"], "trip_count", 30)
 
 
@@ -144,6 +149,7 @@ def chart_revenue_by_pickup_zone(pickups: DataFrame) -> DataFrame:
 
 
 def chart_trips_by_passengers(passengers: DataFrame) -> DataFrame:
+    """Trips per passenger count, the 10 largest counts."""
     return chart_data(passengers, ["passengers"], "trip_count", 10)
 
 
