@@ -253,6 +253,12 @@ def tip_rate_by_zone_monthly(spark: SparkSession, landing_dir: str) -> DataFrame
     return analytics.tip_rate_by_zone_monthly(_trips(spark, landing_dir))
 
 
+def airport_fee_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per pickup month: trips, trips charged the airport fee, their share and
+    the fee revenue."""
+    return analytics.airport_fee_monthly(_trips(spark, landing_dir))
+
+
 def congestion_fee_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per pickup month: trips, trips charged the congestion surcharge, their share
     in percent and the surcharge revenue (unreported fees count 0)."""

@@ -460,6 +460,25 @@ def congestion_fee_monthly(trips: DataFrame, start: str = DEFAULT_START, end: st
     ).transform(in_order("month"))
 
 
+def airport_fee_monthly(trips: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Per pickup month: trips, trips charged the airport fee, their share in
+    percent and the fee revenue.  Files of the older layout carry no fee, so
+    their trips count as uncharged."""
+    fee = F.coalesce(F.col("airport_fee"), F.lit(0.0))
+    grouped = windowed(trips, start, end).groupBy(month_start(PICKUP).alias("month")).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.count(F.when(fee > 0, 1)).alias("charged_trips"),
+        F.sum(cents(fee)).alias("c"),
+    )
+    return grouped.select(
+        "month",
+        "trip_count",
+        "charged_trips",
+        ratio_half_even(F.col("charged_trips"), F.col("trip_count"), 100, 2).alias("charged_pct"),
+        from_units(F.col("c")).alias("airport_fee_revenue"),
+    ).transform(in_order("month"))
+
+
 # Charged parts that should add up to total_amount.
 FARE_PARTS = [
     "fare_amount",
@@ -511,6 +530,7 @@ __all__ = [
     "fare_component_mismatch",
     "tip_rate_by_zone_monthly",
     "congestion_fee_monthly",
+    "airport_fee_monthly",
 ]
 
 
@@ -645,3 +665,10 @@ SELECT {MONTH_SQL} AS month, CAST(count(*) AS BIGINT) AS trip_count,
        round_even(100.0 * count(*) FILTER (WHERE coalesce(congestion_surcharge, 0) > 0) / count(*), 2) + 0.0 AS charged_pct,
        {sum_sql('coalesce(congestion_surcharge, 0)')} AS congestion_revenue
 FROM win GROUP BY 1 ORDER BY 1"""
+
+AIRPORT_FEE_MONTHLY_SQL = f"""{WITH_WINDOW}
+SELECT {MONTH_SQL} AS month, CAST(count(*) AS BIGINT) AS trip_count,
+       CAST(count(*) FILTER (WHERE coalesce(airport_fee, 0) > 0) AS BIGINT) AS charged_trips,
+       round_even(100.0 * count(*) FILTER (WHERE coalesce(airport_fee, 0) > 0) / count(*), 2) + 0.0 AS charged_pct,
+       {sum_sql('coalesce(airport_fee, 0)')} AS airport_fee_revenue
+FROM win GROUP BY 1 ORDER BY 1"""
