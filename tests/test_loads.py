@@ -302,3 +302,37 @@ def test_rows_per_stored_file_add_up(spark, scratch):
     per_file = checks.file_row_counts(store.read_trips()).collect()
     assert sum(r.row_count for r in per_file) == 3
     assert {r.file_path.split("pickup_month=")[1].split("/")[0] for r in per_file} == {"202309", "202310"}
+
+
+def test_load_new_months_from_monthly_files(spark, scratch):
+    land = os.path.join(scratch, "landing")
+    write_month(land, 202301, [trip("2023-01-02 09:00:00")] * 2)
+    write_month(land, 202302, [trip("2023-02-02 09:00:00")])
+    write_month(land, 202303, [trip("2023-03-02 09:00:00")] * 3)
+    t = dt.datetime
+    listing = spark.createDataFrame(
+        [
+            (trip_file_name(202301), 202301, "current", 100, t(2023, 2, 5), "a", "u"),
+            (trip_file_name(202302), 202302, "current", 100, t(2023, 3, 5), "b", "u"),
+            (trip_file_name(202303), 202303, "current", 100, t(2023, 4, 5), "c", "u"),
+            (trip_file_name(202304), 202304, "current", 0, t(2023, 5, 5), "d", "u"),
+        ],
+        "file_name string, source_month int, layout string, size_bytes long, delivered_at timestamp_ntz, checksum string, url string",
+    )
+    history = spark.createDataFrame(
+        [
+            (1, 202301, 1, " Success", t(2023, 2, 6), t(2023, 2, 6, 1)),
+            (2, 202302, 1, "failed", t(2023, 3, 6), t(2023, 3, 6, 1)),
+            (3, 202303, 1, "success", t(2023, 4, 1), t(2023, 4, 1, 1)),
+        ],
+        "run_id long, source_month int, attempt int, status string, started_at timestamp_ntz, finished_at timestamp_ntz",
+    )
+    store = TripStore(spark, os.path.join(scratch, "store"))
+    source = MonthlyFiles(spark, land)
+    got = [(r.source_month, r.rows_loaded) for r in loads.load_new_months(store, source, history, listing).collect()]
+    # January succeeded after its delivery; March's success predates it;
+    # April is an empty delivery.
+    assert got == [(202302, 1), (202303, 3)]
+    assert loads.load_new_months(store, source, history, listing).collect() == []
+    skipped = store.read_log().where(F.col("status") == "skipped").select("source_month").collect()
+    assert [r.source_month for r in skipped] == [202304]
