@@ -336,3 +336,15 @@ def test_load_new_months_from_monthly_files(spark, scratch):
     assert loads.load_new_months(store, source, history, listing).collect() == []
     skipped = store.read_log().where(F.col("status") == "skipped").select("source_month").collect()
     assert [r.source_month for r in skipped] == [202304]
+
+
+def test_reports_on_the_store_equal_reports_on_the_landing_tables(spark, sf0001, scratch):
+    from fareline.sources.landing import LandingTables
+
+    land = LandingTables(spark, sf0001)
+    store = TripStore(spark, os.path.join(scratch, "store"))
+    loads.backfill_trip_months(store, land)
+    for name, report in reports.REPORTS.items():
+        stored = sorted(map(tuple, report(store.scan_trips()).collect()))
+        landed = sorted(map(tuple, report(land.trips()).collect()))
+        assert stored == landed, name
