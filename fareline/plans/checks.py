@@ -74,32 +74,25 @@ def file_row_counts(store_trips: DataFrame) -> DataFrame:
     )
 
 
-def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """(path, size) of every data file under ``path``, as the file system
-    lists them; names starting with '_' or '.' (markers, checksums) are not
-    data.  Listing is metadata only: no file is opened."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found: list[tuple[str, int]] = []
-    if not fs.exists(hpath):
-        return found
-    it = fs.listFiles(hpath, True)
-    while it.hasNext():
-        status = it.next()
-        p = status.getPath()
-        if any(part.startswith(("_", ".")) for part in str(p.toUri().getPath()).split("/")[-1:]):
-            continue
-        found.append((str(p), int(status.getLen())))
-    return found
-
-
 def storage_footprint(spark: SparkSession, table_root: str) -> DataFrame:
-    """Total size and number of the table's data files, with a readable size."""
-    files = data_files(spark, table_root)
-    total = sum(size for _, size in files)
-    row = spark.createDataFrame([(total, len(files))], "total_bytes long, file_count long")
-    return row.select("total_bytes", "file_count", readable_size("total_bytes").alias("readable_size"))
+    """Total size and number of the table's Parquet data files, with a
+    readable size.
+
+    The files are listed by Spark's file index (in parallel for many
+    folders) and summed by a Spark aggregate; only their path and length
+    are read, never their content.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(table_root)
+        .select("path", "length")
+    )
+    return files.agg(
+        F.coalesce(F.sum("length"), F.lit(0)).cast("long").alias("total_bytes"),
+        F.count(F.lit(1)).alias("file_count"),
+    ).select("total_bytes", "file_count", readable_size("total_bytes").alias("readable_size"))
 
 
 # --------------------------------------------------------------------------
