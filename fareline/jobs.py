@@ -259,6 +259,12 @@ def airport_fee_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
     return analytics.airport_fee_monthly(_trips(spark, landing_dir))
 
 
+def vendor_store_and_forward_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per month and vendor: trips held in the vehicle before sending and
+    their share, a meter health signal."""
+    return analytics.vendor_store_and_forward_monthly(_trips(spark, landing_dir))
+
+
 def congestion_fee_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per pickup month: trips, trips charged the congestion surcharge, their share
     in percent and the surcharge revenue (unreported fees count 0)."""

@@ -479,6 +479,31 @@ def airport_fee_monthly(trips: DataFrame, start: str = DEFAULT_START, end: str =
     ).transform(in_order("month"))
 
 
+def vendor_store_and_forward_monthly(
+    trips: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END
+) -> DataFrame:
+    """Per pickup month and meter vendor: trips, trips held in the vehicle
+    before sending (flag 'Y'), trips without a reported flag, and the held
+    share of flagged trips in percent; a rising share points at meters
+    losing their connection."""
+    flag = F.col("store_and_fwd_flag")
+    grouped = windowed(trips, start, end).groupBy(month_start(PICKUP).alias("month"), "VendorID").agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.count(F.when(flag == "Y", 1)).alias("held_trips"),
+        F.count(F.when(flag.isNull(), 1)).alias("unflagged_trips"),
+    )
+    return grouped.select(
+        "month",
+        "VendorID",
+        "trip_count",
+        "held_trips",
+        "unflagged_trips",
+        ratio_half_even(
+            F.col("held_trips"), F.col("trip_count") - F.col("unflagged_trips"), 100, 2
+        ).alias("held_pct"),
+    ).transform(in_order("month", "VendorID"))
+
+
 # Charged parts that should add up to total_amount.
 FARE_PARTS = [
     "fare_amount",
@@ -531,6 +556,7 @@ __all__ = [
     "tip_rate_by_zone_monthly",
     "congestion_fee_monthly",
     "airport_fee_monthly",
+    "vendor_store_and_forward_monthly",
 ]
 
 
@@ -672,3 +698,11 @@ SELECT {MONTH_SQL} AS month, CAST(count(*) AS BIGINT) AS trip_count,
        round_even(100.0 * count(*) FILTER (WHERE coalesce(airport_fee, 0) > 0) / count(*), 2) + 0.0 AS charged_pct,
        {sum_sql('coalesce(airport_fee, 0)')} AS airport_fee_revenue
 FROM win GROUP BY 1 ORDER BY 1"""
+
+VENDOR_STORE_AND_FORWARD_MONTHLY_SQL = f"""{WITH_WINDOW}
+SELECT {MONTH_SQL} AS month, VendorID, CAST(count(*) AS BIGINT) AS trip_count,
+       CAST(count(*) FILTER (WHERE store_and_fwd_flag = 'Y') AS BIGINT) AS held_trips,
+       CAST(count(*) FILTER (WHERE store_and_fwd_flag IS NULL) AS BIGINT) AS unflagged_trips,
+       round_even(100.0 * count(*) FILTER (WHERE store_and_fwd_flag = 'Y')
+                  / nullif(count(store_and_fwd_flag), 0), 2) + 0.0 AS held_pct
+FROM win GROUP BY 1, 2 ORDER BY 1, 2"""
