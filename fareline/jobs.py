@@ -282,14 +282,12 @@ def trip_quality_report(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_trips(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write clean and quarantined trips to their own tables; return the
-    quarantined rows as stored."""
+    """Check every trip once, writing clean and quarantined trips to their
+    own folders; return the quarantined rows, each with the rules it breaks."""
     land = LandingTables(spark, landing_dir)
-    clean, quarantined = quality.split_quarantine(land.trips(), land.zones)
     root = out_dir or work_path(spark, "quarantine")
-    clean.write.mode("overwrite").parquet(table_path(root, "clean_trips"))
-    quarantined.write.mode("overwrite").parquet(table_path(root, "quarantined_trips"))
-    return spark.read.parquet(table_path(root, "quarantined_trips"))
+    quality.write_quarantine(land.trips(), land.zones, root)
+    return quality.read_checked(spark, root, quarantined=True)
 
 
 def duplicate_trip_rows(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareline.operators.topk import in_order
 from fareline.functions.expressions import (
@@ -29,7 +30,7 @@ from fareline.functions.expressions import (
 from fareline.operators.joins import broadcast_if_small
 from fareline.operators.multiset import compare_multisets, row_multiplicities
 from fareline.plans.sqltext import TRIPS_CTE
-from fareline.schema import TRIP_COLUMN_NAMES
+from fareline.schema import TRIP_COLUMN_NAMES, TRIP_SCHEMA
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -109,6 +110,34 @@ def split_quarantine(trips: DataFrame, zones: DataFrame) -> tuple[DataFrame, Dat
     return clean, quarantined
 
 
+def write_quarantine(trips: DataFrame, zones: DataFrame, root: str) -> tuple[str, str]:
+    """Check every trip once and write it to ``root`` partitioned by
+    ``quarantined``: the ``quarantined=false`` folder is the clean table
+    (its ``reasons`` are empty), ``quarantined=true`` the quarantined one.
+    One scan and one write; returns (clean path, quarantined path)."""
+    marked = with_reasons(trips.select(*TRIP_COLUMN_NAMES, "source_month"), zones)
+    marked.withColumn("quarantined", F.size("reasons") > 0).write.mode("overwrite").partitionBy(
+        "quarantined"
+    ).parquet(root)
+    return f"{root.rstrip('/')}/quarantined=false", f"{root.rstrip('/')}/quarantined=true"
+
+
+def read_checked(spark, root: str, quarantined: bool) -> DataFrame:
+    """The clean or the quarantined trips written by ``write_quarantine``;
+    empty, not an error, when no trip fell on that side."""
+    schema = T.StructType(
+        TRIP_SCHEMA.fields
+        + [
+            T.StructField("source_month", T.IntegerType(), True),
+            T.StructField("reasons", T.ArrayType(T.StringType()), True),
+            T.StructField("quarantined", T.BooleanType(), True),
+        ]
+    )
+    checked = spark.read.schema(schema).option("basePath", root).parquet(root)
+    rows = checked.where(F.col("quarantined") == quarantined).drop("quarantined")
+    return rows if quarantined else rows.drop("reasons")
+
+
 def duplicate_trip_rows(trips: DataFrame) -> DataFrame:
     """Per source month: rows, distinct rows, extra copies and the number of
     distinct rows occurring more than once (NULLs equal to NULLs)."""

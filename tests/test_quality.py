@@ -97,3 +97,20 @@ def test_landing_file_audit(spark):
     assert got[202301] == ("yellow_tripdata_2023-01.parquet", 2, 3, t(2023, 9, 1), False, 2)
     assert got[202302] == ("yellow_tripdata_2023-02.parquet", 1, 1, t(2023, 4, 1), True, 0)
     assert 202312 not in got
+
+
+def test_quarantine_tables_hold_every_trip_once(spark, trips, zones, scratch):
+    import os
+
+    root = os.path.join(scratch, "checked")
+    clean_path, bad_path = quality.write_quarantine(trips, zones, root)
+    clean, bad = spark.read.parquet(clean_path), spark.read.parquet(bad_path)
+    assert clean.count() + bad.count() == trips.count()
+    assert clean.where("size(reasons) > 0").count() == 0
+    assert bad.where("size(reasons) = 0").count() == 0
+    assert quality.read_checked(spark, root, quarantined=True).count() == bad.count()
+    assert "reasons" not in quality.read_checked(spark, root, quarantined=False).columns
+    # Nothing quarantined: the quarantined side reads as empty.
+    only_clean = os.path.join(scratch, "clean-only")
+    quality.write_quarantine(trips.where("PULocationID = 1 AND DOLocationID = 2 AND total_amount < 500 AND trip_distance > 0 AND tpep_pickup_datetime >= '2019-01-01'"), zones, only_clean)
+    assert quality.read_checked(spark, only_clean, quarantined=True).count() == 0
