@@ -88,9 +88,13 @@ LAYOUTS = {
 class LandingTables:
     """Typed access to a landing folder of ``<table>.parquet`` files."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, infer_layouts: bool = False):
+        """``infer_layouts=True`` reads each table's layout from its file
+        footers instead of the declared layouts (for a feed whose column
+        types differ); ``conform`` then maps whatever it finds."""
         self.spark = spark
         self.root = root
+        self.infer_layouts = infer_layouts
 
     def path(self, table: str) -> str:
         return table_path(self.root, f"{table}.parquet")
@@ -106,7 +110,7 @@ class LandingTables:
         return self.root, f"{table}.parquet"
 
     def table(self, table: str) -> DataFrame:
-        layout = LAYOUTS.get(table)
+        layout = None if self.infer_layouts else LAYOUTS.get(table)
         reader = self.spark.read if layout is None else self.spark.read.schema(layout)
         return reader.parquet(self.path(table))
 

@@ -42,3 +42,10 @@ def test_zone_file_must_name_every_column(spark, scratch):
         fh.write("LocationID,Borough,Zone\n1,North,A\n")
     with pytest.raises(ValueError):
         conform_zones(read_zone_csv(spark, path))
+
+
+def test_inferred_layouts_give_the_same_trips(spark, odd_dir):
+    declared = LandingTables(spark, odd_dir).trips()
+    inferred = LandingTables(spark, odd_dir, infer_layouts=True).trips()
+    assert declared.schema == inferred.schema
+    assert sorted(map(tuple, declared.collect())) == sorted(map(tuple, inferred.collect()))
