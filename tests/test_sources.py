@@ -10,6 +10,7 @@ from fareline.schema import STORED_TRIP_SCHEMA, TRIP_COLUMN_NAMES
 from fareline.sources.landing import LandingTables
 from fareline.sources.trips import conform
 from fareline.sources.zones import conform_zones, read_zone_csv
+from tests.oracle import rows_of_df
 
 
 def test_both_layouts_conform_to_the_stored_schema(spark, odd_dir):
@@ -48,4 +49,4 @@ def test_inferred_layouts_give_the_same_trips(spark, odd_dir):
     declared = LandingTables(spark, odd_dir).trips()
     inferred = LandingTables(spark, odd_dir, infer_layouts=True).trips()
     assert declared.schema == inferred.schema
-    assert sorted(map(tuple, declared.collect())) == sorted(map(tuple, inferred.collect()))
+    assert rows_of_df(declared) == rows_of_df(inferred)
