@@ -145,3 +145,18 @@ def test_file_landing_stream_loads_new_files(spark, scratch):
     assert counts() == {202301: 4, 202302: 1, 202304: 1}
     statuses = {(r.source_month, r.status) for r in store.read_log().collect()}
     assert (202304, "success") in statuses and not any(m == 202303 for m, _ in statuses)
+
+
+def test_replayed_delivery_batch_changes_nothing(spark, sf0001, scratch):
+    from fareline.streaming.landing import handle_deliveries
+
+    land = LandingTables(spark, sf0001)
+    batch = land.listing.orderBy("delivered_at").limit(6)
+    store = TripStore(spark, os.path.join(scratch, "store"))
+    assert handle_deliveries(store, land, batch) > 0
+    before = sorted(map(tuple, store.read_trips().select("source_month", "pickup_month", "tpep_pickup_datetime", "total_amount").collect()))
+    # The same batch again, as after a restart: every delivery is logged, so
+    # nothing is replaced.
+    assert handle_deliveries(store, land, batch) == 0
+    after = sorted(map(tuple, store.read_trips().select("source_month", "pickup_month", "tpep_pickup_datetime", "total_amount").collect()))
+    assert before == after
