@@ -13,7 +13,8 @@ stay.  ``pickup_month`` below it lets report scans prune by pickup time.
 Within each file rows are sorted by pickup zone and pickup time, so Parquet
 min/max statistics skip row groups for zone and time filters.
 
-Writes are Spark writer overwrites of whole partition directories, so a
+Replacing writes are Spark writer overwrites of whole partition
+directories (a backfill into months with nothing stored appends), so a
 rerun after a failure replaces what a stopped run left behind.
 """
 
@@ -183,8 +184,10 @@ class TripStore:
     def _ordered(df: DataFrame, keys: list[str]) -> DataFrame:
         """Range-partition on ``keys`` plus a per-row salt and sort each task's
         rows by ``keys``.  The salt splits a run of identical keys (a zone
-        hour or a row copied many times) across tasks; it is derived from the
-        input split and row position, so a retried task sees the same value."""
+        hour or a row copied many times) across tasks.  It is derived from the
+        input split and row position; the content passed here is read from
+        files through narrow steps (or from a staging table), so a retried
+        task recomputes the same value."""
         salt = F.monotonically_increasing_id()
         return df.repartitionByRange(*keys, salt).sortWithinPartitions(*keys)
 
