@@ -166,7 +166,8 @@ class LandingTables:
     def months_content(self, months: DataFrame, corrected: bool = False) -> DataFrame:
         """Conformed content of several monthly files at once; ``months`` is a
         frame with a ``source_month`` column (semi-joined, never collected)."""
-        keys = months.select(F.col("source_month").cast("int")).distinct()
+        # One row per month, so the join never shuffles the trip rows.
+        keys = F.broadcast(months.select(F.col("source_month").cast("int")).distinct())
         if corrected:
             raw = [self.redeliveries.join(keys, "source_month", "left_semi")]
         else:
