@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import id_planes, license_search, line_frequency, mixing, packing, simhash, token_cache, warc
+from fareline.llm import id_planes, license_search, line_frequency, mixing, ngram_join, packing, simhash, token_cache, warc
 from fareline.llm.encoders import tokenizer_path
 from fareline.llm.storage import read_table, saved
 from fareline.session import work_path
@@ -80,3 +80,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixing.mix_sources(documents).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents."""
+    return ngram_join.linked_documents(read_table(spark, folder, "documents"))
