@@ -19,6 +19,8 @@ import pyarrow.fs as fs
 
 # Words of at most 64 characters that one Python worker remembers, about 200 bytes each.
 REMEMBERED_WORDS = 400_000
+# Byte-level ids cost the most to find again.
+REMEMBERED_IDS = 800_000
 
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 # A word of letters, with ASCII punctuation other than apostrophes behind it.
@@ -40,15 +42,15 @@ def file_digest(path: str) -> str:
 class Remembered(dict):
     """Values by word; starts anew when full, which bounds its memory."""
 
-    def __init__(self, value) -> None:
+    def __init__(self, value, limit: int = REMEMBERED_WORDS) -> None:
         super().__init__()
-        self._value = value
+        self._value, self._limit = value, limit
 
     def __missing__(self, word: str):
         value = self._value(word)
         if len(word) > 64:
             return value
-        if len(self) >= REMEMBERED_WORDS:
+        if len(self) >= self._limit:
             self.clear()
         self[word] = value
         return value
@@ -84,7 +86,7 @@ class JsonEncoder:
         printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         other = [b for b in range(256) if b not in printable]
         self._letters = {b: chr(256 + i) for i, b in enumerate(other)}
-        self._words = Remembered(lambda word: self._piece(" ", word))
+        self._words = Remembered(lambda word: self._piece(" ", word), REMEMBERED_IDS)
         self._starts = Remembered(lambda word: self._piece("", word))
 
     def _whole(self, text: str) -> bytes:
