@@ -147,6 +147,8 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RAD
     per_half = 64 // width
 
     def block(words: Column, k: int) -> Column:
+        if width == 64:
+            return words[k]
         shift = 64 - width * (k % per_half + 1)
         return F.shiftrightunsigned(words[k // per_half], shift).bitwiseAND(F.lit((1 << width) - 1))
 
