@@ -421,9 +421,13 @@ def publish_dashboards(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def register_report_views(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Register the report views over the trips; return each view's row
-    count, queried through SQL on the views."""
-    names = loads.register_report_views(spark, _trips(spark, landing_dir))
+    """Load all months into a new store and register the report views over its
+    trips; return each view's row count, queried through SQL on the views."""
+    store = _new_store(spark)
+    store.create_tables()
+    land = LandingTables(spark, landing_dir)
+    loads.backfill_trip_months(store, land, loads.DEFAULT_FIRST_MONTH, loads.DEFAULT_LAST_MONTH)
+    names = loads.register_report_views(spark, store.scan_trips())
     return loads.report_view_summary(spark, names)
 
 

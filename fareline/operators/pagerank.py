@@ -96,6 +96,8 @@ def pagerank(
             delta = spark.read.parquet(path).agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
             if delta is not None and delta < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change by {tol} or more after {max_iter} steps")
     return spark.read.parquet(path).select("node", "rank")
 
 

@@ -129,30 +129,41 @@ def daily_count_anomalies(
     """Days whose trip count lies ``threshold`` or more population standard
     deviations from the mean of the ``lookback_days`` days before it.
 
-    Days without trips count 0 (a calendar of the window's days is joined
-    in).  The baseline is built by sending each day's count to the
-    ``lookback_days`` following dates and summing per date, so counts, sums
-    and sums of squares stay exact integers; the threshold test itself is
-    exact: (n*c - s)^2 >= t^2 * (n*q - s^2).
+    Days without trips count 0; see ``count_anomalies`` for the scoring.
+    """
+    daily = daily_cents(trips, start, end).select("trip_date", "trip_count")
+    return count_anomalies(daily, start, end, lookback_days, threshold)
+
+
+def count_anomalies(
+    daily: DataFrame, start: str, end: str, lookback_days: int = 28, threshold: float = 3.0
+) -> DataFrame:
+    """Score daily counts (``trip_date, trip_count``) against the days before.
+
+    Each day's count is sent to its own date and to the ``lookback_days``
+    following ones, and one aggregation per date gives the count, the sum and
+    the sum of squares.  They are exact integers of up to 38 digits, and so is
+    the threshold test: (n*c - s)^2 >= t^2 * (n*q - s^2).
     """
     n = lookback_days
     first = F.to_date(F.lit(start[:10]))
     last = F.date_sub(F.to_date(F.lit(end[:10])), 1)
-    daily = daily_cents(trips, start, end).select("trip_date", "trip_count")
-    calendar = (
-        daily.sparkSession.range(1)
-        .select(F.explode(F.sequence(first, last)).alias("trip_date"))
-        .join(daily, "trip_date", "left")
-        .select("trip_date", F.coalesce("trip_count", F.lit(0)).cast("long").alias("c"))
+    calendar = daily.sparkSession.range(1).select(
+        F.explode(F.sequence(first, last)).alias("trip_date"), F.lit(0).cast("long").alias("trip_count")
     )
-    baseline = (
-        calendar.select("trip_date", "c", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("k"))
-        .select(F.date_add("trip_date", F.col("k")).alias("trip_date"), "c")
-        .groupBy("trip_date")
-        .agg(F.sum("c").alias("s"), F.sum(F.col("c") * F.col("c")).alias("q"))
+    exact = F.col("trip_count").cast("decimal(19,0)")
+    sent = daily.select("trip_date", "trip_count").unionByName(calendar).select(
+        F.col("trip_date").alias("sent_from"), exact.alias("c"), F.explode(F.sequence(F.lit(0), F.lit(n))).alias("k")
     )
-    scored = calendar.join(baseline, "trip_date", "inner").where(
-        F.col("trip_date") >= F.date_add(first, n)
+    before = F.col("k") > 0
+    scored = (
+        sent.groupBy(F.date_add("sent_from", F.col("k")).alias("trip_date"))
+        .agg(
+            F.sum(F.when(~before, F.col("c"))).alias("c"),
+            F.sum(F.when(before, F.col("c"))).alias("s"),
+            F.sum(F.when(before, F.col("c") * F.col("c"))).alias("q"),
+        )
+        .where((F.col("trip_date") >= F.date_add(first, n)) & (F.col("trip_date") <= last))
     )
     var_n2 = F.col("q") * n - F.col("s") * F.col("s")
     dev_n = F.col("c") * n - F.col("s")
@@ -161,7 +172,7 @@ def daily_count_anomalies(
         scored.where((var_n2 > 0) & (dev_n.cast("double") * dev_n.cast("double") >= F.lit(t2) * var_n2.cast("double")))
         .select(
             "trip_date",
-            F.col("c").alias("trip_count"),
+            F.col("c").cast("long").alias("trip_count"),
             (F.col("s").cast("double") / n).alias("baseline_mean"),
             (F.sqrt(var_n2.cast("double")) / n).alias("baseline_std"),
             (dev_n.cast("double") / F.sqrt(var_n2.cast("double"))).alias("z_score"),
@@ -407,7 +418,8 @@ def implausible_speed_trips(
     test is exact: distance_cents * 36e6 > max_mph * duration_us."""
     dur = duration_micros(PICKUP, "tpep_dropoff_datetime")
     dist_c = cents("trip_distance")
-    too_fast = (dur > 0) & (dist_c * F.lit(36_000_000) > dur * max_mph)
+    # As decimals, absurd distances cannot overflow.
+    too_fast = (dur > 0) & (dist_c.cast("decimal(20,0)") * F.lit(36_000_000) > dur.cast("decimal(20,0)") * max_mph)
     no_time = (F.col("trip_distance") > 0) & (dur <= 0)
     return (
         windowed(trips, start, end)

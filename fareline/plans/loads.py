@@ -147,7 +147,8 @@ def load_new_months(
     Past runs are ``history`` plus this store's own load log.  Each due
     month is logged as running, all due months are replaced in one write,
     and each is then logged with its outcome, so a rerun after a stop picks
-    up exactly the months without a logged success.  Empty deliveries are
+    up exactly the months without a logged success.  A write that fails is
+    logged as failed before its error is raised.  Empty deliveries are
     skipped and logged as such.
     """
     spark = store.spark
@@ -183,7 +184,13 @@ def load_new_months(
     content = tables.months_content(months.where(F.col("deliveries") <= 1)).unionByName(
         tables.months_content(months.where(F.col("deliveries") > 1), corrected=True)
     )
-    loaded = set(store.replace_source_months(content))
+    try:
+        loaded = set(store.replace_source_months(content))
+    except Exception:
+        stopped = _now()
+        failed = [(*e[:3], "failed", started, stopped, *e[6:]) for e in entries[: len(plan)]]
+        store.append_log(spark.createDataFrame(failed, LOAD_LOG_SCHEMA))
+        raise
     counts = {
         r["source_month"]: r["n"]
         for r in store.read_trips()

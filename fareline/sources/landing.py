@@ -17,6 +17,7 @@ contents the load jobs consume.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -227,7 +228,10 @@ class MonthlyFiles:
 
     def range_content(self, first: int, last: int) -> DataFrame:
         """Conformed content of every monthly file present from ``first`` to
-        ``last`` (``yyyymm``, inclusive)."""
+        ``last`` (``yyyymm``, inclusive).  A file that is there but cannot be
+        read raises."""
+        from fareline.sinks.store import MissingMonthError
+
         months = []
         y, m = divmod(int(first), 100)
         while y * 100 + m <= int(last):
@@ -237,8 +241,10 @@ class MonthlyFiles:
         for key in months:
             try:
                 frames.append(self.month_content(key))
-            except Exception:
-                continue
+            except MissingMonthError as exc:
+                cause = exc.__cause__
+                if not isinstance(cause, AnalysisException) or cause.getCondition() != "PATH_NOT_FOUND":
+                    raise
         if not frames:
             raise FileNotFoundError(f"no monthly files from {first} to {last} under {self.root}")
         out = frames[0]

@@ -56,7 +56,12 @@ def listing_from_files(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def handle_deliveries(store: TripStore, tables, batch: DataFrame) -> int:
     """Apply one batch of delivery rows to the store; returns the number of
-    months replaced."""
+    months replaced.
+
+    A delivery older than the one loaded last never replaces it and is logged
+    as skipped, like an empty one.  Months whose content has no rows are logged
+    as failed, so that a later load takes them up again.
+    """
     spark = store.spark
     deliveries = batch.select(*DELIVERY_COLUMNS).distinct()
     log = store.read_log()
@@ -68,6 +73,7 @@ def handle_deliveries(store: TripStore, tables, batch: DataFrame) -> int:
         log.select("source_month", "delivered_at")
         .where(F.col("delivered_at").isNotNull())
         .unionByName(deliveries.select("source_month", "delivered_at"))
+        .unionByName(_listed(tables, deliveries))
         .distinct()
     )
     ranked = new.alias("n").join(known.alias("k"), "source_month").where(
@@ -76,8 +82,11 @@ def handle_deliveries(store: TripStore, tables, batch: DataFrame) -> int:
         F.count(F.lit(1)).alias("delivery_rank")
     )
     latest = Window.partitionBy("source_month").orderBy(F.desc("delivered_at"))
+    newest = log.where(F.col("status") == "success").groupBy("source_month").agg(F.max("delivered_at").alias("loaded_at"))
     plan = (
         ranked.where(F.col("size_bytes") > 0)
+        .join(newest, "source_month", "left")
+        .where(F.col("loaded_at").isNull() | (F.col("delivered_at") > F.col("loaded_at")))
         .withColumn("pos", F.row_number().over(latest))
         .where(F.col("pos") == 1)
         .select("source_month", "delivery_rank")
@@ -86,6 +95,7 @@ def handle_deliveries(store: TripStore, tables, batch: DataFrame) -> int:
     new_rows = new.collect()
     if not new_rows:
         return 0
+    due, loaded = {r["source_month"] for r in todo}, set()
     if todo:
         months = spark.createDataFrame(
             [(r["source_month"], r["delivery_rank"]) for r in todo], "source_month int, delivery_rank long"
@@ -93,7 +103,7 @@ def handle_deliveries(store: TripStore, tables, batch: DataFrame) -> int:
         content = tables.months_content(months.where(F.col("delivery_rank") <= 1)).unionByName(
             tables.months_content(months.where(F.col("delivery_rank") > 1), corrected=True)
         )
-        store.replace_source_months(content)
+        loaded = set(store.replace_source_months(content))
     now = dt.datetime.now().replace(microsecond=0)
     base = int(time.time() * 1000) * 1000
     entries = [
@@ -101,7 +111,7 @@ def handle_deliveries(store: TripStore, tables, batch: DataFrame) -> int:
             base + i,
             r["source_month"],
             1,
-            "success" if r["size_bytes"] > 0 else "skipped",
+            _outcome(r["source_month"], r["size_bytes"], due, loaded),
             now,
             now,
             r["file_name"],
@@ -114,6 +124,19 @@ def handle_deliveries(store: TripStore, tables, batch: DataFrame) -> int:
     return len(todo)
 
 
+def _listed(tables, deliveries: DataFrame) -> DataFrame:
+    """Deliveries of the whole listing, where there is one: a delivery's rank
+    among them does not depend on the order in which batches arrive."""
+    listing = getattr(tables, "listing", deliveries)
+    return listing.select(F.col("source_month").cast("int").alias("source_month"), "delivered_at")
+
+
+def _outcome(month: int, size_bytes: int, due: set[int], loaded: set[int]) -> str:
+    if size_bytes <= 0 or month not in due:
+        return "skipped"
+    return "success" if month in loaded else "failed"
+
+
 def start_landing_loader(
     listing: DataFrame,
     store: TripStore,

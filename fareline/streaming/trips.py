@@ -33,10 +33,15 @@ def trip_file_stream(
     spark: SparkSession,
     folder: str,
     name_glob: str = "*.parquet",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the trip files in ``folder`` whose names match ``name_glob``,
-    oldest first, with the layout of the matching files already there."""
+    oldest first, with the layout of the matching files already there.
+
+    Without a limit, all files that are there form one batch.  A limit makes
+    batches small, but one old file read early then closes its hours before
+    other files of the same time arrive.
+    """
     schema = spark.read.option("pathGlobFilter", name_glob).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
@@ -47,7 +52,7 @@ def trip_file_stream(
 def trip_stream(
     spark: SparkSession,
     sources: list[tuple[str, str]],
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """One stream of trips from several (folder, name glob) sources of any
     layout, conformed by name (values as delivered)."""

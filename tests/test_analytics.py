@@ -98,3 +98,17 @@ def test_borough_flows_keep_unlisted_ids_as_null(spark, zones):
     assert got == {("North", None): (1, 1.5), (None, None): (1, 2.5), ("North", "North"): (1, 3.5)}
     mix = {(r.pickup_borough, r.payment_method): r.share_pct for r in analytics.payment_mix_by_borough(trip_rows(spark, rows), zones).collect()}
     assert mix == {("North", "Credit Card"): 100.0, (None, "Credit Card"): 100.0}
+
+
+def test_anomalies_of_billions_of_trips_a_day(spark):
+    """28 days of alternating counts, then one far above them."""
+    import datetime as dt
+
+    base, step = 3_000_000_000, 1_000_000
+    first = dt.date(2023, 1, 1)
+    counts = [base + (step if d % 2 else -step) for d in range(28)] + [base + 5 * step]
+    daily = spark.createDataFrame([(first + dt.timedelta(d), c) for d, c in enumerate(counts)], "trip_date date, trip_count long")
+    rows = analytics.count_anomalies(daily, "2023-01-01", "2023-01-30").collect()
+    assert [(r["trip_date"], r["trip_count"], r["baseline_mean"], round(r["z_score"], 6)) for r in rows] == [
+        (dt.date(2023, 1, 29), base + 5 * step, float(base), 5.0)
+    ]

@@ -18,6 +18,7 @@ from fareline.sinks.store import MissingMonthError, TripStore
 from fareline.sources.landing import MonthlyFiles
 from fareline.sources.trips import trip_file_name
 from fareline.sources.zones import read_zone_csv
+from tests.helpers import trip_rows
 
 BASE = {
     "VendorID": pa.int32(),
@@ -348,3 +349,17 @@ def test_reports_on_the_store_equal_reports_on_the_landing_tables(spark, sf0001,
         stored = sorted(map(tuple, report(store.scan_trips()).collect()))
         landed = sorted(map(tuple, report(land.trips()).collect()))
         assert stored == landed, name
+
+
+def test_backfill_fails_on_a_damaged_monthly_file(spark, scratch):
+    """The February file is deliberately corrupted for the test."""
+    for month in ("2023-01", "2023-03"):
+        rows = trip_rows(spark, [{"pickup": f"{month}-05 10:00:00"}]).drop("source_month")
+        rows.write.parquet(f"{scratch}/in/yellow_tripdata_{month}.parquet")
+    source, store = MonthlyFiles(spark, f"{scratch}/in"), TripStore(spark, f"{scratch}/store")
+    assert source.range_content(202301, 202304).count() == 2
+    with open(f"{scratch}/in/yellow_tripdata_2023-02.parquet", "w") as file:
+        file.write("not parquet")
+    with pytest.raises(MissingMonthError):
+        loads.backfill_trip_months(store, source, 202301, 202303)
+    assert not store.partitions([202301, 202303])

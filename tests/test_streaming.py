@@ -10,6 +10,7 @@ from fareline import streaming
 from fareline.plans import loads, reports
 from fareline.sinks.store import TripStore
 from fareline.sources.landing import LandingTables
+from fareline.streaming.landing import handle_deliveries
 from tests.helpers import trip_rows
 
 
@@ -61,7 +62,8 @@ def test_hourly_watermark_drops_rows_for_closed_hours(spark, scratch):
     _write_file(first, land, "a.parquet", scratch)
     _write_file(later, land, "b.parquet", scratch)
     _write_file(late, land, "c.parquet", scratch)
-    query = streaming.start_hourly_counts(streaming.trip_stream(spark, [(land, "*.parquet")]), out, ckpt, lateness="1 hour")
+    trips = streaming.trip_stream(spark, [(land, "*.parquet")], max_files_per_trigger=1)
+    query = streaming.start_hourly_counts(trips, out, ckpt, lateness="1 hour")
     query.awaitTermination()
     got = {r.hour_start.hour: r.trip_count for r in spark.read.parquet(out).collect()}
     # One file per batch.  Rows are checked against the watermark of the
@@ -160,3 +162,40 @@ def test_replayed_delivery_batch_changes_nothing(spark, sf0001, scratch):
     assert handle_deliveries(store, land, batch) == 0
     after = sorted(map(tuple, store.read_trips().select("source_month", "pickup_month", "tpep_pickup_datetime", "total_amount").collect()))
     assert before == after
+
+
+def test_streams_do_not_depend_on_the_number_of_files(spark, scratch):
+    """Files of different years in any order: no trip counts as late."""
+    from fareline.streaming import start_hourly_counts, trip_stream
+
+    counts = []
+    for parts in (1, 3):
+        folder = f"{scratch}/trips-{parts}"
+        for k in range(parts):
+            years = (2021, 2019, 2020)[k::parts]
+            rows = [{"pickup": f"{y}-05-0{d} 10:00:00"} for y in years for d in range(1, 5)]
+            trip_rows(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+        out = f"{scratch}/counts-{parts}"
+        start_hourly_counts(trip_stream(spark, [(folder, "*.parquet")]), out, f"{scratch}/check-{parts}").awaitTermination()
+        counts.append(sorted(map(tuple, spark.read.parquet(out).collect())))
+    assert counts[0] == counts[1] and len(counts[0]) >= 11
+
+
+def test_an_older_delivery_never_replaces_a_newer_one(spark, sf0001, scratch):
+    land = LandingTables(spark, sf0001)
+    store = TripStore(spark, scratch)
+    month = land.listing.where("source_month = 202206")
+    times = sorted(r[0] for r in month.select("delivered_at").distinct().collect())
+    for time in reversed(times):
+        handle_deliveries(store, land, month.where(month["delivered_at"] == time))
+    corrected = spark.read.parquet(f"{sf0001}/trip_redeliveries.parquet").where("source_month = 202206").count()
+    assert store.read_trips().count() == corrected
+    assert {r["status"] for r in store.read_log().collect()} == {"success", "skipped"}
+
+
+def test_listed_month_without_rows_is_logged_as_failed(spark, sf0001, scratch):
+    land = LandingTables(spark, sf0001)
+    store = TripStore(spark, scratch)
+    listed = land.listing.where("source_month = 202404").selectExpr("source_month", "file_name", "delivered_at", "10L AS size_bytes")
+    handle_deliveries(store, land, listed)
+    assert [r["status"] for r in store.read_log().collect()] == ["failed"]
