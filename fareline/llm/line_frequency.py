@@ -114,8 +114,8 @@ def judge_documents(documents: DataFrame, host: str = "source", max_documents: i
 
     A document fails the base rules with fewer than ``min_words`` words or more
     than half of them in repeated windows of three.  Of the others, those with
-    fewer than ``min_words`` words outside frequent lines are depleted and not
-    kept.  Null texts have no words.  Columns named like the results are replaced.
+    fewer than ``min_words`` words, and less than half of their words, outside
+    frequent lines are depleted and not kept.  Null texts have no words.  Columns named like the results are replaced.
     """
     names = [c.split()[0] for c in VERDICT_COLUMNS.split(", ")]
     cleaned = without_frequent_lines(documents, host, max_documents)
@@ -129,7 +129,8 @@ def judge_documents(documents: DataFrame, host: str = "source", max_documents: i
                 n_words, n_repeat = found[0], found[4]
                 failed = n_words < min_words or 100 * n_repeat > MAX_REPEATED_PERCENT * n_words
                 left = n_words if clean == text else len(clean.encode("utf-8", "surrogatepass").split())
-                rows.append((*found, failed, not failed and left >= min_words, left))
+                enough = left >= min_words or 2 * left >= n_words
+                rows.append((*found, failed, not failed and enough, left))
             columns = [pa.array(c) for c in zip(*rows)] or [[]] * len(names)
             if rows:
                 yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*kept, *names])
