@@ -427,7 +427,7 @@ def register_report_views(spark: SparkSession, landing_dir: str) -> DataFrame:
     store.create_tables()
     land = LandingTables(spark, landing_dir)
     loads.backfill_trip_months(store, land, loads.DEFAULT_FIRST_MONTH, loads.DEFAULT_LAST_MONTH)
-    names = loads.register_report_views(spark, store.scan_trips())
+    names = loads.register_report_views(spark, store.read_trips())
     return loads.report_view_summary(spark, names)
 
 
