@@ -22,7 +22,8 @@ from fareline.llm.encoders import encoder
 from fareline.llm.storage import saved
 
 WINDOW = 1024
-# Pieces ranked by one task; a common length is dealt over as many groups as it takes.
+# Pieces of one length are ranked in groups, so that a common length is dealt over
+# all tasks; beyond this many pieces for each shuffle partition there are more groups.
 GROUP_PIECES = 200_000
 STEPS = 400
 
@@ -159,7 +160,7 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     runs.sort()
     places = pieces.sparkSession.sparkContext.broadcast(np.array(runs, np.int64).reshape(-1, 4).T)
 
-    groups = int(counts.sum() // GROUP_PIECES + 1)
+    groups = int(counts.sum() // GROUP_PIECES) + int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = pieces.withColumn("_salt", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
     sizes = salted.groupBy("length", "_salt").agg(F.count("*").alias("_n"))
     earlier = Window.partitionBy("length").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
