@@ -427,7 +427,7 @@ def register_report_views(spark: SparkSession, landing_dir: str) -> DataFrame:
     store.create_tables()
     land = LandingTables(spark, landing_dir)
     loads.backfill_trip_months(store, land, loads.DEFAULT_FIRST_MONTH, loads.DEFAULT_LAST_MONTH)
-    names = loads.register_report_views(spark, store.read_trips())
+    names = loads.register_report_views(spark, store.read_trips(), store.scan_trips())
     return loads.report_view_summary(spark, names)
 
 
@@ -481,8 +481,7 @@ def fare_distance_regression(spark: SparkSession, landing_dir: str) -> DataFrame
 def tip_likelihood_model(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Tip probability of every card-paid trip in the window."""
     land = LandingTables(spark, landing_dir)
-    scores, _auc = models.tip_likelihood_model(land.trips(), land.zones)
-    return scores
+    return models.tip_likelihood_model(land.trips(), land.zones)
 
 
 def zone_demand_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:

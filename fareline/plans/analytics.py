@@ -49,10 +49,18 @@ def monthly_counts(trips: DataFrame, start: str = DEFAULT_START, end: str = DEFA
 
 def monthly_growth(trips: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """Month-over-month change in trip count; the previous calendar month
-    must have trips, else prev_count and growth_pct are null."""
-    cur = monthly_counts(trips, start, end)
-    prev = cur.select(F.add_months("month", 1).alias("month"), F.col("trip_count").alias("prev_count"))
-    joined = cur.join(prev, "month", "left")
+    must have trips, else prev_count and growth_pct are null.  Each count is
+    sent to its own and to the following month, so trips are read once."""
+    none = F.lit(None).cast("long")
+    own = F.struct("month", "trip_count", none.alias("prev_count"))
+    following = F.struct(F.add_months("month", 1).alias("month"), none.alias("trip_count"), F.col("trip_count").alias("prev_count"))
+    joined = (
+        monthly_counts(trips, start, end)
+        .select(F.inline(F.array(own, following)))
+        .groupBy("month")
+        .agg(F.max("trip_count").alias("trip_count"), F.max("prev_count").alias("prev_count"))
+        .where(F.col("trip_count").isNotNull())
+    )
     return joined.select(
         "month",
         "trip_count",
@@ -72,13 +80,19 @@ def rolling_weekly_revenue(
 ) -> DataFrame:
     """Daily revenue with the total over that day and the ``days - 1`` days
     before it.  Each day's revenue is sent to the ``days`` dates it counts
-    for, then summed per date: a bounded fan-out that stays distributed."""
-    daily = daily_cents(trips, start, end)
-    spread = daily.select(
-        "trip_date", "revenue_cents", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("k")
-    ).select(F.date_add("trip_date", F.col("k")).alias("trip_date"), "revenue_cents").groupBy("trip_date").agg(F.sum("revenue_cents").alias("window_cents"))
+    for, then summed per date: a bounded fan-out that stays distributed and
+    reads the trips once."""
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("ahead")
+    sent = daily_cents(trips, start, end).select("trip_date", "revenue_cents", ahead)
+    own = F.col("ahead") == 0
     return (
-        daily.join(spread, "trip_date", "inner")
+        sent.groupBy(F.date_add("trip_date", F.col("ahead")).alias("trip_date"))
+        .agg(
+            F.sum("revenue_cents").alias("window_cents"),
+            F.sum(F.when(own, F.col("revenue_cents"))).alias("revenue_cents"),
+            F.max(own).alias("has_trips"),
+        )
+        .where("has_trips")
         .select(
             "trip_date",
             from_units(F.col("revenue_cents")).alias("total_revenue"),

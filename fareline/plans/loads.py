@@ -258,12 +258,16 @@ def publish_dashboards(trips: DataFrame, out_root: str, parallelism: int = 8) ->
     return out
 
 
-def register_report_views(spark: SparkSession, trips: DataFrame) -> list[str]:
+def register_report_views(spark: SparkSession, trips: DataFrame, reported: DataFrame | None = None) -> list[str]:
     """Expose ``trips`` and the ten reports as temporary views for ad-hoc
-    SQL; views are replaced each time, so they follow the latest load."""
+    SQL; views are replaced each time, so they follow the latest load.
+
+    The reports read ``reported`` where it is given: the trips of the report
+    window, as ``TripStore.scan_trips`` finds them without opening the
+    partitions of other months."""
     trips.createOrReplaceTempView("trips")
     for name, report in REPORTS.items():
-        report(trips).createOrReplaceTempView(name)
+        report(trips if reported is None else reported).createOrReplaceTempView(name)
     return ["trips", *REPORTS]
 
 

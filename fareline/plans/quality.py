@@ -162,19 +162,22 @@ def duplicate_trip_rows(trips: DataFrame) -> DataFrame:
 
 def unknown_location_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Location ids used by trips but absent from the lookup, with pickup and
-    dropoff counts (0 if none).  Counting per id first bounds everything
-    after it by the number of distinct ids."""
-    pu = trips.groupBy(F.col("PULocationID").alias("location_id")).agg(F.count(F.lit(1)).alias("pickup_trips"))
-    do = trips.groupBy(F.col("DOLocationID").alias("location_id")).agg(F.count(F.lit(1)).alias("dropoff_trips"))
-    used = pu.join(do, "location_id", "full_outer")
+    dropoff counts (0 if none).  Trips are read once and counted per pair of
+    ids; each pair then counts for both of its ends."""
+    pairs = trips.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("long")
+    pickup = F.struct(F.col("PULocationID").alias("location_id"), F.col("n").alias("pickup_trips"), none.alias("dropoff_trips"))
+    dropoff = F.struct(F.col("DOLocationID").alias("location_id"), none.alias("pickup_trips"), F.col("n").alias("dropoff_trips"))
+    used = (
+        pairs.select(F.inline(F.array(pickup, dropoff)))
+        .where(F.col("location_id").isNotNull())
+        .groupBy("location_id")
+        .agg(F.sum("pickup_trips").alias("pickup_trips"), F.sum("dropoff_trips").alias("dropoff_trips"))
+    )
     known = broadcast_if_small(zones.select(F.col("LocationID").alias("location_id")))
     return (
         used.join(known, "location_id", "left_anti")
-        .select(
-            "location_id",
-            F.coalesce("pickup_trips", F.lit(0).cast("long")).alias("pickup_trips"),
-            F.coalesce("dropoff_trips", F.lit(0).cast("long")).alias("dropoff_trips"),
-        )
+        .select("location_id", "pickup_trips", "dropoff_trips")
         .transform(in_order("location_id"))
     )
 

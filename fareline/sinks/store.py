@@ -219,7 +219,10 @@ class TripStore:
         behind, so its rerun takes the replacing path.
         """
         if months is not None and not self.partitions(months):
-            self._write_months(content, replace=False)
+            if len(months) == 1:
+                self.append_source_month(content, months[0])
+            else:
+                self._write_months(content, replace=False)
             return sorted({s for s, _ in self.partitions(months)})
         keys = sorted(
             (r[0], r[1]) for r in content.select("source_month", "pickup_month").distinct().collect()
@@ -227,6 +230,10 @@ class TripStore:
         present = sorted({s for s, _ in keys})
         if not present:
             return []
+        if len(present) == 1:
+            # A constant source month would drop the sort of the shared write.
+            self.replace_source_month(content, present[0])
+            return present
         wanted = set(keys)
         for s, p in self.partitions(present):
             if (s, p) not in wanted:

@@ -82,6 +82,28 @@ def test_clusters_cover_every_zone(trips):
     assert got.peak_hour.between(0, 23).all() and got.peak_day_of_week.between(1, 7).all()
 
 
+def test_clusters_find_planted_profiles(spark):
+    # Made up for the test: three kinds of zones with four busy zones each, and
+    # ten quiet zones of two trips.
+    def hours_of(kind):
+        for day in range(7):
+            for hour in range(24):
+                busy = {"commuter": day < 5 and hour in (8, 9), "nightlife": day in (4, 5) and hour >= 22, "airport": True}[kind]
+                yield day, hour, (20 if kind != "airport" else 2) if busy else 0
+
+    kinds = {zone: kind for i, kind in enumerate(("commuter", "nightlife", "airport")) for zone in range(10 * i, 10 * i + 4)}
+    rows = [(zone, day, hour, n) for zone, kind in kinds.items() for day, hour, n in hours_of(kind) if n]
+    rows += [(100 + i, i % 7, (5 * i) % 24, 2) for i in range(10)]
+    made = spark.createDataFrame(rows, "PULocationID int, day int, hour int, n int")
+    monday = F.lit("2023-05-01 00:00:00").cast("timestamp_ntz")
+    pickup = monday + F.make_dt_interval("day", "hour")
+    trips = made.select("PULocationID", pickup.alias("tpep_pickup_datetime"), F.explode(F.sequence(F.lit(1), "n")))
+    got = {r.PULocationID: r.cluster for r in models.zone_demand_clusters(trips, k=4).collect()}
+    found = {kind: {got[zone] for zone in kinds if kinds[zone] == kind} for kind in set(kinds.values())}
+    assert all(len(clusters) == 1 for clusters in found.values())
+    assert len(set.union(*found.values())) == 3
+
+
 def test_tip_model_beats_chance_on_held_out(spark):
     # Synthetic card trips (made up for the test): night rides and longer
     # fares are tipped far more often.
@@ -108,9 +130,12 @@ def test_tip_model_beats_chance_on_held_out(spark):
         "tpep_pickup_datetime", F.col("tpep_pickup_datetime").cast("timestamp_ntz")
     )
     zones = spark.createDataFrame([(i, f"B{i % 2}", f"Z{i}", "Boro Zone") for i in range(1, 6)], "LocationID int, Borough string, Zone string, service_zone string")
-    scores, auc = models.tip_likelihood_model(trips, zones)
+    scores = models.tip_likelihood_model(trips, zones)
     assert scores.count() == n
-    assert auc > 0.75
+    assert models.held_out_auc(scores) > 0.75
+    few = models.tip_likelihood_model(trips, zones, max_training_rows=1000)
+    assert few.count() == n
+    assert 800 < few.where("in_training").count() < 1200
 
 
 def test_approximate_answers_within_bounds(trips):

@@ -10,9 +10,18 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from fareline import jobs
-from fareline.plans import reports
+from fareline.functions.expressions import yyyymm
+from fareline.plans import analytics, loads, models, quality, reports
+from fareline.sinks.store import FILE_ORDER, TripStore
 from fareline.sources.landing import LandingTables
+from tests.helpers import trip_rows
+
+
+def with_pickup_month(trips):
+    return trips.withColumn("pickup_month", yyyymm("tpep_pickup_datetime"))
 
 
 def plan_text(df) -> str:
@@ -43,6 +52,40 @@ def test_scans_read_only_needed_columns(trips):
         assert cols == {"tpep_pickup_datetime", "DOLocationID", "total_amount"}
 
 
+def test_each_landing_table_is_scanned_once(trips, spark, data_root):
+    zones = LandingTables(spark, os.path.join(data_root, "sf0.01")).zones
+    for df in (
+        analytics.monthly_growth(trips),
+        analytics.rolling_weekly_revenue(trips),
+        analytics.daily_count_anomalies(trips),
+        models.hourly_demand_forecast(trips),
+        quality.unknown_location_trips(trips, zones),
+    ):
+        assert len(re.findall(r"ReadSchema: struct<(?:PULocationID|tpep_pickup)", plan_text(df))) == 2
+
+
+def test_report_views_skip_partitions_outside_their_window(spark, tmp_path):
+    store = TripStore(spark, str(tmp_path))
+    made = trip_rows(spark, [{"pickup": "2023-05-01 10:00:00"}, {"pickup": "2001-01-01 10:00:00"}], source_month=202305)
+    store.replace_source_months(with_pickup_month(made), [202305])
+    loads.register_report_views(spark, store.read_trips(), store.scan_trips())
+    assert re.search(r"PartitionFilters: \[[^\]]*pickup_month", plan_text(spark.table("monthly_trips")))
+    assert spark.table("trips").count() == 2
+    assert [r.trip_count for r in spark.table("monthly_trips").collect()] == [1]
+
+
+def test_a_single_month_is_stored_in_file_order(spark, tmp_path):
+    pickups = [{"pickup": f"2023-05-{1 + i * 7 % 28:02d} 10:00:00", "PULocationID": i * 5 % 11} for i in range(60)]
+    made = with_pickup_month(trip_rows(spark, pickups).drop("source_month").withColumn("source_month", F.lit(202305)))
+    store = TripStore(spark, str(tmp_path))
+    for _ in range(2):  # the first load appends, the second replaces
+        assert store.replace_source_months(made, [202305]) == [202305]
+        assert store.read_trips().count() == 60
+        for file in store.read_trips().inputFiles():
+            rows = [tuple(r) for r in spark.read.parquet(file).select(*FILE_ORDER).collect()]
+            assert rows == sorted(rows)
+
+
 def test_top_k_is_planned_without_a_full_sort(trips):
     for report in (reports.top_pickup_locations, reports.top_dropoff_locations, reports.top_routes):
         assert "TakeOrderedAndProject" in plan_text(report(trips))
