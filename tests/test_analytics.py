@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from fareline.plans import analytics
+from fareline.plans import analytics, quality
 from tests.helpers import trip_rows
 
 D = dt.date
@@ -112,3 +112,69 @@ def test_anomalies_of_billions_of_trips_a_day(spark):
     assert [(r["trip_date"], r["trip_count"], r["baseline_mean"], round(r["z_score"], 6)) for r in rows] == [
         (dt.date(2023, 1, 29), base + 5 * step, float(base), 5.0)
     ]
+
+
+def lasting(seconds: int, **more) -> dict:
+    pickup = dt.datetime(2023, 5, 1, 10)
+    return {"pickup": str(pickup), "dropoff": str(pickup + dt.timedelta(seconds=seconds)), **more}
+
+
+def test_duration_bands_at_their_edges(spark):
+    bands = {
+        "negative": (-86400, -1),
+        "0-5m": (0, 299),
+        "5-15m": (300, 899),
+        "15-30m": (900, 1799),
+        "30-60m": (1800, 3599),
+        "1-3h": (3600, 10799),
+        "3h+": (10800, 200000),
+    }
+    # A mean of 0.025 miles is rounded half to even.
+    rows = [lasting(s, trip_distance=d) for edges in bands.values() for s, d in zip(edges, (0.02, 0.03))]
+    got = [tuple(r) for r in analytics.trip_duration_profile(trip_rows(spark, rows)).collect()]
+    assert got == [(band, i + 1, 2, 0.02) for i, band in enumerate(bands)]
+
+
+def test_speeds_above_the_limit_and_trips_without_time(spark):
+    rows = [
+        lasting(360, trip_distance=10.0),  # 100 miles an hour exactly is still plausible
+        lasting(360, trip_distance=10.01),
+        lasting(0, trip_distance=0.01),
+        lasting(-5, trip_distance=3.0),
+        lasting(0, trip_distance=0.0),
+        lasting(60, trip_distance=None),
+    ]
+    got = analytics.implausible_speed_trips(trip_rows(spark, rows)).collect()
+    assert [tuple(r) for r in got] == [(dt.date(2023, 5, 1), 6, 1, 2)]
+
+
+def test_totals_that_differ_from_their_parts(spark):
+    rows = [
+        {"total_amount": 10.8},
+        {"total_amount": 10.8, "airport_fee": None, "congestion_surcharge": None},
+        {"total_amount": 10.81},
+        {"total_amount": 5.8},
+        {"total_amount": 10.8, "tip_amount": 2.0},
+    ]
+    trips = trip_rows(spark, [{"pickup": "2023-05-01 10:00:00", **r} for r in rows])
+    assert [tuple(r) for r in analytics.fare_component_mismatch(trips).collect()] == [(202305, 5, 3, 7.01)]
+
+
+def test_vendor_summary_keeps_trips_without_vendor(spark):
+    rows = [(1, 0.02, 0.1), (1, 0.03, 0.2), (2, 1.5, -4.0), (None, 2.0, 3.0)]
+    trips = trip_rows(
+        spark, [{"pickup": "2023-05-31 23:59:59", "VendorID": v, "trip_distance": d, "total_amount": t} for v, d, t in rows]
+    )
+    month = dt.date(2023, 5, 1)
+    got = {tuple(r) for r in analytics.vendor_monthly_summary(trips).collect()}
+    assert got == {(month, 1, 2, 0.3, 0.02), (month, 2, 1, -4.0, 1.5), (month, None, 1, 3.0, 2.0)}
+
+
+def test_corrected_month_is_compared_row_by_row(spark):
+    def month(*zones, source_month=202305):
+        return trip_rows(spark, [{"pickup": "2023-05-01 10:00:00", "PULocationID": z} for z in zones], source_month)
+
+    original = month(1, 1, 2).union(month(7, source_month=202306))
+    got = [tuple(r) for r in quality.redelivery_diff(original, month(1, 3)).collect()]
+    # Repeated rows count each time: one of the two copies and zone 2 are gone, zone 3 is new.
+    assert got == [(202305, 3, 2, 2, 1, 1)]
