@@ -1,7 +1,7 @@
 """Quality rules: base signals of a text, and lines that a host repeats everywhere.
 
 Menus, notices and footers stand in many documents of a host.  A line that
-more than a set number of its documents hold is removed, and a document that
+more than a set share of its documents hold is removed, and a document that
 has too little left without such lines is rejected.
 """
 
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from fareline.llm.storage import saved
 
-# Distinct texts of one host that may hold a line.
-MAX_DOCUMENTS = 100
+# Share of a host's distinct texts that may hold a line, and how many always may.
+MAX_SHARE = 1 / 20
+MAX_DOCUMENTS = 5
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
@@ -31,25 +32,26 @@ def line_hash(host: Column, line: Column) -> Column:
     return F.xxhash64(host, plain)
 
 
-def frequent_lines(documents: DataFrame, host: str, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def frequent_lines(documents: DataFrame, host: str, max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_SHARE) -> DataFrame:
     """``doc_key, line_hashes``: for each document that holds some, the lines
-    found in more than ``max_documents`` distinct texts of its host.
+    found in more than ``max_share`` of the distinct texts of its host, and in
+    more than ``max_documents``.
 
     Copies of a text count once.  The document with the smallest key keeps its
     copy of a line, so no content vanishes from the corpus altogether.
     """
     lines = documents.select(
         _doc_key().alias("doc_key"),
+        F.xxhash64(host).alias("host"),
         F.xxhash64("text").alias("content"),
         F.explode(F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.when(F.trim(line) != "", line_hash(F.col(host), line))))).alias("line"),
     ).where(F.col("line").isNotNull())
     lines = saved(lines, "line-hashes")
-    texts = lines.groupBy("line", "content").agg(F.min("doc_key").alias("first_key"))
-    frequent = saved(
-        texts.groupBy("line").agg(F.count("*").alias("n"), F.min("first_key").alias("first_key")).where(F.col("n") > max_documents),
-        "frequent-lines",
-    )
-    removed = lines.join(frequent, "line").where(F.col("doc_key") != F.col("first_key"))
+    hosts = lines.select("host", "content").distinct().groupBy("host").agg((F.count("*") * max_share).alias("limit"))
+    texts = lines.groupBy("host", "line", "content").agg(F.min("doc_key").alias("first_key"))
+    held = texts.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("first_key").alias("first_key"))
+    frequent = held.where(F.col("n") > max_documents).join(hosts, "host").where("n > limit")
+    removed = lines.join(saved(frequent.select("line", "first_key"), "frequent-lines"), "line").where(F.col("doc_key") != F.col("first_key"))
     return removed.groupBy("doc_key").agg(F.collect_set("line").alias("line_hashes"))
 
 
@@ -57,14 +59,16 @@ def _doc_key() -> Column:
     return F.coalesce(F.col("doc_id"), F.xxhash64("text"))
 
 
-def without_frequent_lines(documents: DataFrame, host: str, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def without_frequent_lines(
+    documents: DataFrame, host: str, max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_SHARE
+) -> DataFrame:
     """``documents`` with ``clean_text``: the text without its host's frequent lines.
 
     Needs ``doc_id, text`` and the ``host`` column; a null host is a host of its
     own, and a null text stays null.  Only documents with such lines are rewritten.
     """
     kept = [c for c in documents.columns if c != "clean_text"]
-    removed = saved(frequent_lines(documents, host, max_documents), "removed-lines")
+    removed = saved(frequent_lines(documents, host, max_documents, max_share), "removed-lines")
     joined = documents.withColumn("_key", _doc_key()).join(removed.withColumnRenamed("doc_key", "_key"), "_key", "left")
     lines = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("line_hashes", line_hash(F.col(host), line)))
     clean = F.when(F.col("line_hashes").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
@@ -109,7 +113,13 @@ VERDICT_COLUMNS = (
 )
 
 
-def judge_documents(documents: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS, min_words: int = MIN_WORDS) -> DataFrame:
+def judge_documents(
+    documents: DataFrame,
+    host: str = "source",
+    max_documents: int = MAX_DOCUMENTS,
+    min_words: int = MIN_WORDS,
+    max_share: float = MAX_SHARE,
+) -> DataFrame:
     """``documents`` with their signals, ``base_failed``, ``kept``, ``words_left`` and ``clean_text``.
 
     A document fails the base rules with fewer than ``min_words`` words or more
@@ -118,7 +128,7 @@ def judge_documents(documents: DataFrame, host: str = "source", max_documents: i
     frequent lines are depleted and not kept.  Null texts have no words.  Columns named like the results are replaced.
     """
     names = [c.split()[0] for c in VERDICT_COLUMNS.split(", ")]
-    cleaned = without_frequent_lines(documents, host, max_documents)
+    cleaned = without_frequent_lines(documents, host, max_documents, max_share)
     kept = [c for c in cleaned.columns if c not in names]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -39,6 +39,19 @@ def test_frequent_lines_of_a_host_go_and_depleted_documents_too(spark):
     assert judged[200]["kept"] and all(judged[300 + i]["kept"] for i in range(20))
 
 
+def test_frequent_lines_depend_on_the_share_of_a_host(spark):
+    rng = random.Random(3)
+    rows = []
+    for host, n, n_menu, n_short in (("small", 60, 12, 2), ("large", 3000, 600, 110)):
+        for k in range(n):
+            extra = ["Home | About | Contact"] * (k < n_menu) + ["Read more."] * (k >= n - n_short)
+            rows.append((len(rows), "\n".join([*extra, prose(rng, 60)]), host))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    clean = [(r["source"], r["clean_text"]) for r in line_frequency.judge_documents(documents).collect()]
+    assert Counter(host for host, text in clean if "Home" in text) == {"small": 1, "large": 1}
+    assert Counter(host for host, text in clean if "Read more." in text) == {"small": 2, "large": 110}
+
+
 def test_quality_of_odd_documents(spark):
     rows = line_frequency.judge_documents(odd_documents(spark)).collect()
     assert Counter((r["doc_id"], r["n_words"]) for r in rows) == Counter((r[0], len(WORD.findall(r[1] or ""))) for r in odd_rows())
