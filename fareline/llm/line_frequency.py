@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareline.llm.ngram_join import linked_documents
 from fareline.llm.storage import saved
 
 # Share of a host's distinct texts that may hold a line, and how many always may.
@@ -37,8 +38,10 @@ def frequent_lines(documents: DataFrame, host: str, max_documents: int = MAX_DOC
     found in more than ``max_share`` of the distinct texts of its host, and in
     more than ``max_documents``.
 
-    Copies of a text count once.  The document with the smallest key keeps its
-    copy of a line, so no content vanishes from the corpus altogether.
+    Copies and near copies of a text count once, so a text does not lose its
+    own lines because it was copied with small edits.  The document with the
+    smallest key keeps its copy of a line, so no content vanishes from the
+    corpus altogether.
     """
     lines = documents.select(
         _doc_key().alias("doc_key"),
@@ -48,13 +51,27 @@ def frequent_lines(documents: DataFrame, host: str, max_documents: int = MAX_DOC
     ).where(F.col("line").isNotNull())
     lines = saved(lines, "line-hashes")
     hosts = lines.select("host", "content").distinct().groupBy("host").agg((F.count("*") * max_share).alias("limit"))
-    texts = lines.groupBy("host", "line", "content").agg(F.min("doc_key").alias("first_key"))
-    held = texts.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("first_key").alias("first_key"))
-    frequent = held.where(F.col("n") > max_documents).join(hosts, "host").where("n > limit")
+    texts = lines.groupBy("host", "line", "content").agg(F.min("doc_key").alias("copy_key"))
+    held = texts.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("copy_key").alias("first_key"))
+    common = held.where(F.col("n") > max_documents).join(hosts, "host").where("n > limit")
+    common = saved(common.select("line", "first_key", "limit"), "common-lines")
+    # Only for these lines it matters which of the texts are near copies.
+    holders = saved(texts.join(common, "line").select("line", "content", "copy_key"), "line-holders")
+    groups = _near_copies(documents, holders.select("content", "copy_key").distinct())
+    counted = holders.join(groups, "content").groupBy("line").agg(F.count_distinct("component_id").alias("n"))
+    frequent = common.join(counted.where(F.col("n") > max_documents), "line").where("n > limit")
     removed = lines.join(saved(frequent.select("line", "first_key"), "frequent-lines"), "line").where(F.col("doc_key") != F.col("first_key"))
     return removed.groupBy("doc_key").agg(F.collect_set("line").alias("line_hashes"))
 
 
+def _near_copies(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """``content, component_id``: the group of near copies of each of the ``texts``, read from its document ``copy_key``."""
+    keyed = documents.select(_doc_key().alias("copy_key"), F.xxhash64("text").alias("content"), "text")
+    found = keyed.join(texts, ["copy_key", "content"], "left_semi").select(F.col("content").alias("doc_id"), "text")
+    groups = linked_documents(saved(found, "holder-texts"))
+    return groups.select(F.col("doc_id").alias("content"), "component_id").distinct()
+
+
 def _doc_key() -> Column:
     return F.coalesce(F.col("doc_id"), F.xxhash64("text"))
 

@@ -52,6 +52,17 @@ def test_frequent_lines_depend_on_the_share_of_a_host(spark):
     assert Counter(host for host, text in clean if "Read more." in text) == {"small": 2, "large": 110}
 
 
+def test_near_copies_keep_their_common_lines(spark):
+    rng = random.Random(4)
+    base = prose(rng, 120).split("\n")
+    rows = [(k, "\n".join([*base[: k % 13], f"{base[k % 13]} edit{'abcdefgh'[k // 13]}", *base[k % 13 + 1 :]]), "host") for k in range(104)]
+    rows += [(1000 + k, "\n".join(["Home | About | Contact"] * (k < 30) + [prose(rng, 60)]), "host") for k in range(100)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = {r["doc_id"]: r for r in line_frequency.judge_documents(documents).collect()}
+    assert all(judged[k]["clean_text"] == text and judged[k]["kept"] for k, text, _ in rows[:104])
+    assert sum("Home" in r["clean_text"] for r in judged.values()) == 1
+
+
 def test_quality_of_odd_documents(spark):
     rows = line_frequency.judge_documents(odd_documents(spark)).collect()
     assert Counter((r["doc_id"], r["n_words"]) for r in rows) == Counter((r[0], len(WORD.findall(r[1] or ""))) for r in odd_rows())
