@@ -4,17 +4,19 @@ Every distinct word votes on each bit, for or against as its hash has the bit
 set or not, with the weight log(1 + count); the sign of the sum is the bit of
 the fingerprint.  Texts that share most words thus differ in few bits.
 
-Two fingerprints within the radius agree in at least (blocks - radius) whole
-blocks.  So there is a table for every choice of that many blocks, keyed by
-their bits, and any fingerprint in reach shares a key in one of them.
+The search cuts the bits into blocks and allows each a few errors, which add up
+to so little that two fingerprints within the radius keep to them in one block at
+least.  There is a table for each block, keyed by its bits, and a query looks up
+every key that it reaches with the errors allowed there.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import combinations
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,9 @@ from pyspark.sql import functions as F
 from fareline.llm.encoders import Remembered
 
 BITS = 128
-BLOCKS = 8
-RADIUS = 6
+BLOCKS = 6
+# Nearly all texts whose word 5-grams have a Jaccard similarity of 0.8 or more lie within it.
+RADIUS = 14
 
 _hashes = Remembered(lambda word: xxhash.xxh3_128_digest(word))
 
@@ -133,45 +136,55 @@ def _halves(fingerprint_hex: Column) -> Column:
     return F.array(half(1), half(17))
 
 
+def _search_tables(radius: int, blocks: int) -> list[tuple[list[int], int]]:
+    """The bits of each block that is searched, and the errors allowed there.
+
+    More errors than allowed in every block would be more than the radius.
+    """
+    shares = [(radius + 1 + blocks - 1 - k) // blocks for k in range(blocks)]
+    return [(list(range(k, BITS, blocks)), share - 1) for k, share in enumerate(shares) if share]
+
+
+def _longs(bits: Iterable[int]) -> tuple[int, int]:
+    """Two signed longs with these bits set."""
+    value = reduce(or_, (1 << bit for bit in bits), 0)
+    return tuple(int.from_bytes(half, "big", signed=True) for half in (value.to_bytes(16, "big")[:8], value.to_bytes(16, "big")[8:]))
+
+
 def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
     """``fingerprint, found, distance``: for each query fingerprint, all within the radius.
 
     Both tables have a hexadecimal ``fingerprint``; repeated ones count once, a
     query finds itself where it is in the other table, and nulls find nothing.
-    A pair that shares several keys is reported from the first of its tables alone.
+    A pair that meets in several tables is reported from the first of them alone.
     """
-    width = BITS // blocks
-    agreeing = blocks - radius
-    if agreeing < 1 or BITS % blocks or 64 % width:
-        raise ValueError("needs more blocks than the radius, of equal size within 64 bits")
-    per_half = 64 // width
-
-    def block(words: Column, k: int) -> Column:
-        if width == 64:
-            return words[k]
-        shift = 64 - width * (k % per_half + 1)
-        return F.shiftrightunsigned(words[k // per_half], shift).bitwiseAND(F.lit((1 << width) - 1))
-
-    def keyed(df: DataFrame, name: str) -> DataFrame:
-        words = df.where(F.col("fingerprint").isNotNull()).select(F.col("fingerprint").alias(name)).distinct()
-        words = words.withColumn(f"{name}_bits", _halves(F.col(name)))
-        bits = F.col(f"{name}_bits")
-        tables = [
-            F.struct(F.lit(sum(1 << k for k in chosen)).alias("table"), F.array(*[block(bits, k) for k in chosen]).alias("key"))
-            for chosen in combinations(range(blocks), agreeing)
-        ]
-        return words.select(name, f"{name}_bits", F.inline(F.array(*tables)))
-
-    asked, known = keyed(queries, "asked"), keyed(fingerprints, "found")
-    apart = [F.col("asked_bits")[h].bitwiseXOR(F.col("found_bits")[h]) for h in (0, 1)]
+    tables = _search_tables(radius, blocks)
+    masks = [_longs(bits) for bits, _ in tables]
+
+    def words(df: DataFrame, name: str) -> DataFrame:
+        found = df.where(F.col("fingerprint").isNotNull()).select("fingerprint").distinct()
+        return found.select(_halves(F.col("fingerprint")).alias(name))
+
+    def key(name: str, mask: tuple) -> list[Column]:
+        return [F.col(name)[h].bitwiseAND(F.lit(mask[h])) for h in (0, 1)]
+
+    places = [F.struct(F.lit(k).alias("table"), F.array(*key("found", mask)).alias("key")) for k, mask in enumerate(masks)]
+    known = words(fingerprints, "found").select("found", F.inline(F.array(*places)))
+    flips = [
+        (k, *masks[k], *_longs(flipped))
+        for k, (bits, errors) in enumerate(tables)
+        for n in range(errors + 1)
+        for flipped in combinations(bits, n)
+    ]
+    flips = queries.sparkSession.createDataFrame(flips, "table int, mask0 long, mask1 long, flip0 long, flip1 long")
+    reached = [F.col("asked")[h].bitwiseAND(F.col(f"mask{h}")).bitwiseXOR(F.col(f"flip{h}")) for h in (0, 1)]
+    asked = words(queries, "asked").crossJoin(F.broadcast(flips)).select("asked", "table", F.array(*reached).alias("key"))
+
+    apart = [F.col("asked")[h].bitwiseXOR(F.col("found")[h]) for h in (0, 1)]
     distance = F.bit_count(apart[0]) + F.bit_count(apart[1])
-    equal = reduce(
-        lambda a, b: a + b, [F.when(block(F.array(*apart), k) == 0, F.lit(1 << k)).otherwise(0) for k in range(blocks)]
-    )
-    lowest, rest = F.lit(0), equal
-    for _ in range(agreeing):
-        bit = rest.bitwiseAND(-rest)
-        lowest, rest = lowest + bit, rest - bit
+    errors = [sum(F.bit_count(apart[h].bitwiseAND(F.lit(mask[h]))) for h in (0, 1)) for mask in masks]
+    first = F.coalesce(*[F.when(errors[k] <= allowed, F.lit(k)) for k, (_, allowed) in enumerate(tables)])
     same_key = (asked["table"] == known["table"]) & (asked["key"] == known["key"])
-    pairs = asked.join(known, same_key & (distance <= radius) & (lowest == asked["table"]))
-    return pairs.select(F.col("asked").alias("fingerprint"), "found", distance.cast("int").alias("distance"))
+    pairs = asked.join(known, same_key & (distance <= radius) & (first == asked["table"]))
+    written = lambda name: F.concat(*[F.lpad(F.lower(F.hex(F.col(name)[h])), 16, "0") for h in (0, 1)])
+    return pairs.select(written("asked").alias("fingerprint"), written("found").alias("found"), distance.cast("int").alias("distance"))

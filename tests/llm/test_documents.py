@@ -88,7 +88,7 @@ def test_edited_fingerprints_follow_the_order_of_ids(spark):
     assert simhash.edited_fingerprints(no_documents(spark), 4).count() == 0
 
 
-@pytest.mark.parametrize(("radius", "blocks"), [(6, 8), (3, 4), (0, 2)])
+@pytest.mark.parametrize(("radius", "blocks"), [(6, 8), (3, 4), (0, 2), (14, 6)])
 def test_radius_search_finds_all(spark, radius, blocks):
     rng = random.Random(radius)
     prints = [rng.getrandbits(128) for _ in range(40)]
@@ -100,6 +100,20 @@ def test_radius_search_finds_all(spark, radius, blocks):
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
 
 
+def test_radius_search_finds_near_copies(spark):
+    rng = random.Random(6)
+    pairs = []
+    for _ in range(40):
+        words = prose(rng, 150).split()
+        edited = list(words)
+        for at in rng.sample(range(150), 3):
+            edited[at] = f"new{at}"
+        pairs.append(tuple(simhash.fingerprint(" ".join(text)).hex() for text in (words, edited)))
+    table = spark.createDataFrame([(p,) for pair in pairs for p in pair], "fingerprint string")
+    found = {(r["fingerprint"], r["found"]) for r in simhash.within_radius(table, table).collect()}
+    assert sum(pair in found for pair in pairs) >= 38
+
+
 def brute_force_groups(rows):
     sets = []
     for _, text, *_ in rows:
