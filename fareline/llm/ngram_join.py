@@ -133,26 +133,38 @@ def frequent_ngrams(documents: DataFrame, words: int = WORDS, share: float = FRE
     return np.sort(found.to_numpy(np.int64).view(np.uint64))
 
 
+def _holder() -> Column:
+    """A key by which a row's text is found again: its id, or else a hash of the text."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+
+
 def document_sets(documents: DataFrame, frequent: np.ndarray, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, set_key, n, first, sketch`` of every document.
+    """``doc_id, holder, set_key, n, first, sketch`` of every document.
 
     ``first`` are the n-grams of which two linked sets share one; it and the
     sketch are null where the task has met the same set before.
     """
     last = documents.sparkSession.sparkContext.broadcast(frequent)
     schema = pa.schema(
-        [("doc_id", pa.int64()), ("set_key", pa.int64()), ("n", pa.int64()), ("first", pa.list_(pa.int64())), ("sketch", pa.binary())]
+        [
+            ("doc_id", pa.int64()),
+            ("holder", pa.int64()),
+            ("set_key", pa.int64()),
+            ("n", pa.int64()),
+            ("first", pa.list_(pa.int64())),
+            ("sketch", pa.binary()),
+        ]
     )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            for doc_id, holder, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "holder", "text"))):
                 hashes = ngrams(text or "", words)
                 key = int(np.uint64(xxhash.xxh3_64_intdigest(hashes.tobytes())).view(np.int64))
                 if not len(hashes) or key in met:
-                    rows.append((doc_id, key if len(hashes) else None, len(hashes), None, None))
+                    rows.append((doc_id, holder, key if len(hashes) else None, len(hashes), None, None))
                     continue
                 if len(met) > 1_000_000:
                     met.clear()
@@ -160,35 +172,41 @@ def document_sets(documents: DataFrame, frequent: np.ndarray, words: int = WORDS
                 n_first = len(hashes) + (-percent * len(hashes) // 100) + 1
                 common = np.isin(hashes, last.value)
                 first = np.concatenate([hashes[~common], hashes[common]])[:n_first]
-                rows.append((doc_id, key, len(hashes), first.view(np.int64), parity_sketch(hashes)))
+                rows.append((doc_id, holder, key, len(hashes), first.view(np.int64), parity_sketch(hashes)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    thin = documents.select(F.col("doc_id").cast("long"), "text")
-    return thin.mapInArrow(describe, "doc_id long, set_key long, n long, first array<long>, sketch binary")
+    thin = documents.select(F.col("doc_id").cast("long"), _holder().alias("holder"), "text")
+    return thin.mapInArrow(describe, "doc_id long, holder long, set_key long, n long, first array<long>, sketch binary")
 
 
 def overlaps(pairs: DataFrame, documents: DataFrame, sets: DataFrame, words: int, fragments: int = FRAGMENTS) -> DataFrame:
     """``a, b, overlap`` of pairs of set keys, counted fragment by fragment."""
     needed = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    holders = saved(sets.join(needed, "set_key").select("set_key", "doc_id"), "holders")
+    holders = saved(sets.join(needed, "set_key").select("set_key", "holder"), "holders")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = (np.arange(1, fragments, dtype=np.float64) * (2.0**64 / fragments)).astype(np.uint64)
+        done: set[int] = set()
         for batch in batches:
             rows = []
             for key, text in zip(batch["set_key"].to_pylist(), batch["text"].to_pylist()):
+                if key in done:
+                    continue
                 hashes = ngrams(text or "", words)
                 if np.uint64(xxhash.xxh3_64_intdigest(hashes.tobytes())).view(np.int64) == key:
                     parts = np.split(hashes.view(np.int64), np.searchsorted(hashes, edges))
                     rows += [(key, k, part) for k, part in enumerate(parts) if len(part)]
+                    if len(done) > 1_000_000:
+                        done.clear()
+                    done.add(key)
             if rows:
                 types = [pa.int64(), pa.int32(), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["set_key", "fragment", "part"])
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(holders, "doc_id")
+    texts = documents.select(_holder().alias("holder"), "text").join(holders, "holder")
     cuts = texts.mapInArrow(cut, "set_key long, fragment int, part array<long>")
-    # Rows that share an id may hold the same text twice.
+    # Rows that share an id, or have none, may hold the same text twice.
     cuts = saved(cuts.dropDuplicates(["set_key", "fragment"]), "fragments")
     one = pairs.join(cuts.select(F.col("set_key").alias("a"), "fragment", F.col("part").alias("one")), "a")
     both = one.join(cuts.select(F.col("set_key").alias("b"), "fragment", F.col("part").alias("other")), ["b", "fragment"])
@@ -211,6 +229,7 @@ def linked_documents(documents: DataFrame, words: int = WORDS, percent: int = PE
         .groupBy("set_key")
         .agg(
             F.min("doc_id").alias("doc_id"),
+            F.coalesce(F.min("doc_id"), F.min("holder")).alias("holder"),
             F.count("*").alias("copies"),
             F.first("n").alias("n"),
             F.first("first", True).alias("first"),

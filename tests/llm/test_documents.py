@@ -146,6 +146,19 @@ def test_linked_documents_equal_brute_force(spark):
         assert Counter(map(tuple, ngram_join.linked_documents(documents, share=share).collect())) == brute_force_groups(rows)
 
 
+def test_near_copies_without_an_id_link_others(spark):
+    rng = random.Random(8)
+    rows = []
+    for k in range(3):
+        base = prose(rng, 100).split()
+        rows.append((None, " ".join(base)))
+        for doc_id, places in ((10 * k, (20, 40)), (10 * k + 1, (60, 80))):
+            rows.append((doc_id, " ".join("edited" if at in places else word for at, word in enumerate(base))))
+    found = ngram_join.linked_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, found)) == brute_force_groups(rows)
+    assert {r["component_id"] for r in found} == {0, 10, 20}
+
+
 def test_no_documents_have_no_links(spark):
     assert ngram_join.linked_documents(no_documents(spark)).count() == 0
 
