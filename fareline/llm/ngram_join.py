@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.components import connected_components
@@ -214,6 +214,19 @@ def overlaps(pairs: DataFrame, documents: DataFrame, sets: DataFrame, words: int
     return partial.groupBy("a", "b").agg(F.sum("shared").alias("overlap"))
 
 
+def bucket_members(sets: DataFrame) -> DataFrame:
+    """``set_key, n, centre, centre_n``: every set with the most copied set of each bucket it is in.
+
+    The most copied sets are found before rows are dealt by n-gram, so a bucket
+    that holds much of the corpus does not pass through one task.
+    """
+    buckets = sets.select("set_key", "copies", "n", F.explode("first").alias("ngram"))
+    most_copied = F.min(F.struct((-F.col("copies")).alias("order"), F.col("set_key").alias("centre"), F.col("n").alias("centre_n")))
+    centres = buckets.groupBy("ngram").agg(F.count("*").alias("members"), most_copied.alias("top")).where("members > 1")
+    met = buckets.join(centres.select("ngram", "top.centre", "top.centre_n"), "ngram").where("set_key <> centre")
+    return met.select("set_key", "n", "centre", "centre_n").distinct()
+
+
 def linked_documents(documents: DataFrame, words: int = WORDS, percent: int = PERCENT, share: float = FREQUENT_SHARE) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row of ``documents``.
 
@@ -237,16 +250,7 @@ def linked_documents(documents: DataFrame, words: int = WORDS, percent: int = PE
         ),
         "sets",
     )
-    # In each bucket, every member meets the most copied one.
-    buckets = sets.select("set_key", "copies", "n", F.explode("first").alias("ngram"))
-    by_copies = Window.partitionBy("ngram").orderBy(F.desc("copies"), "set_key")
-    met = buckets.select(
-        "set_key",
-        "n",
-        F.first("set_key").over(by_copies).alias("centre"),
-        F.first("n").over(by_copies).alias("centre_n"),
-    )
-    met = saved(met.where("set_key <> centre").distinct(), "bucket-members")
+    met = saved(bucket_members(sets), "bucket-members")
     sketches = sets.select("set_key", "sketch")
 
     def linked(candidates: DataFrame) -> DataFrame:

@@ -159,6 +159,14 @@ def test_near_copies_without_an_id_link_others(spark):
     assert {r["component_id"] for r in found} == {0, 10, 20}
 
 
+def test_members_of_a_bucket_meet_the_most_copied_set(spark):
+    rows = [(1, 2, 10, [7, 8]), (2, 5, 11, [7]), (3, 5, 12, [7, 9]), (4, 1, 13, [8, 9]), (5, 1, 14, [6])]
+    members = ngram_join.bucket_members(spark.createDataFrame(rows, "set_key long, copies long, n long, first array<long>"))
+    assert set(map(tuple, members.collect())) == {(1, 10, 2, 11), (3, 12, 2, 11), (4, 13, 1, 10), (4, 13, 3, 12)}
+    # A window would sort each bucket whole in one task.
+    assert "Window" not in members._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_no_documents_have_no_links(spark):
     assert ngram_join.linked_documents(no_documents(spark)).count() == 0
 
