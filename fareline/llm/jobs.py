@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import id_planes, license_search, line_frequency, merkle, mixing, ngram_join, packing, simhash, token_cache, warc
+from fareline.llm import (
+    id_planes,
+    license_search,
+    line_frequency,
+    mixing,
+    ngram_join,
+    packing,
+    simhash,
+    token_cache,
+    vector_neighbours,
+    warc,
+)
 from fareline.llm.encoders import tokenizer_path
 from fareline.llm.storage import read_table, saved
 from fareline.session import work_path
@@ -87,11 +98,6 @@ def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.linked_documents(read_table(spark, folder, "documents"))
 
 
-def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Check all documents against their Merkle manifest, half of them without their line breaks.
-
-    The altered half shows that the manifest tells changed documents from unchanged ones.
-    """
-    altered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
-    text = F.when(F.coalesce(altered, F.lit(False)), F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
-    return merkle.verified_rows(read_table(spark, folder, "documents"), {"text": text})
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate embeddings."""
+    return vector_neighbours.linked_vectors(read_table(spark, folder, "embeddings"))
