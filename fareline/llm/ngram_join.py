@@ -19,6 +19,7 @@ and the parts are summed per pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.components import connected_components
-from fareline.llm.encoders import Remembered
 from fareline.llm.storage import saved
 
 WORDS = 5
@@ -36,11 +36,57 @@ PERCENT = 80
 # are at most (n-grams per document / share) of them, so tasks can hold the list.
 FREQUENT_SHARE = 1 / 1000
 FRAGMENTS = 16
+# N-grams that a task counts at a time, 8 bytes each.
+HELD_NGRAMS = 1_000_000
 # Members of one bucket's group that are compared at a time.
 BLOCK = 2000
 
-_hashes = Remembered(lambda word: xxhash.xxh3_64_intdigest(word))
 _FACTORS = np.array([xxhash.xxh3_64_intdigest(bytes([i])) | 1 for i in range(16)], np.uint64)
+# A number for every byte, 0 for those that part words.
+_BLANKS = list(b" \t\n\v\f\r")
+_LETTERS = np.array([0 if i in _BLANKS else xxhash.xxh3_64_intdigest(bytes([i, 1])) for i in range(256)], np.uint64)
+# Bytes hashed at a time; a cut never parts a word.
+SEGMENT = 1 << 18
+
+
+@lru_cache(maxsize=2)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of an odd number, and of its inverse."""
+    inverse = np.uint64(pow(int(_FACTORS[0]), -1, 1 << 64))
+    return tuple(np.cumprod(np.concatenate([[np.uint64(1)], np.full(n - 1, x)])) for x in (_FACTORS[0], inverse))
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= _FACTORS[-1]
+    hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """64-bit hashes of the words of a text: sums over their bytes, weighted by place."""
+    parts, start = [], 0
+    while start < len(text):
+        end = start + SEGMENT
+        while end < len(text) and text[end] not in _BLANKS:
+            end += 1
+        letters = _LETTERS[np.frombuffer(text[start:end], np.uint8)]
+        powers, inverses = _powers(max(SEGMENT, 1 << len(letters).bit_length()))
+        inside = letters != 0
+        first = np.flatnonzero(inside[1:] > inside[:-1]) + 1
+        if inside[0]:
+            first = np.concatenate([[0], first])
+        if len(first):
+            # Places count from the start of the text until the inverse moves them to the word's.
+            parts.append(_mixed(np.add.reduceat(letters * powers[: len(letters)], first) * inverses[first]))
+        start = end
+    return np.concatenate(parts) if parts else np.empty(0, np.uint64)
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    """Sorted, each once."""
+    hashes = np.sort(hashes)
+    return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])]
 
 
 def ngrams(text: str, words: int = WORDS) -> np.ndarray:
@@ -49,18 +95,14 @@ def ngrams(text: str, words: int = WORDS) -> np.ndarray:
     A-Z are lower-cased; words are runs of anything but ASCII white space.  A
     text of fewer words is one n-gram, one without words has none.
     """
-    found = text.encode("utf-8", "surrogatepass").lower().split()
-    at = np.fromiter(map(_hashes.__getitem__, found), np.uint64, len(found))
+    at = word_hashes(text.encode("utf-8", "surrogatepass").lower())
     if not len(at):
         return at
     size = min(words, len(at))
     mixed = np.full(len(at) - size + 1, size, np.uint64)
     for i in range(size):
         mixed += at[i : len(at) - size + 1 + i] * _FACTORS[i]
-    mixed ^= mixed >> np.uint64(32)
-    mixed *= _FACTORS[-1]
-    mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    return _distinct(_mixed(mixed))
 
 
 def parity_sketch(hashes: np.ndarray) -> bytes:
@@ -113,7 +155,9 @@ def frequent_ngrams(documents: DataFrame, words: int = WORDS, share: float = FRE
         held, n = [], 0
 
         def report() -> pa.RecordBatch:
-            found, times = np.unique(np.concatenate(held), return_counts=True)
+            hashes = np.sort(np.concatenate(held))
+            first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+            found, times = hashes[first], np.diff(first, append=len(hashes))
             often = times >= max(3, len(held) * share / 2)
             return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], ["ngram", "n"])
 
@@ -121,7 +165,7 @@ def frequent_ngrams(documents: DataFrame, words: int = WORDS, share: float = FRE
             for text in batch["text"].to_pylist():
                 held.append(ngrams(text or "", words))
                 n += len(held[-1])
-                if n > 4_000_000:
+                if n > HELD_NGRAMS:
                     yield report()
                     held, n = [], 0
         if held:
@@ -133,6 +177,13 @@ def frequent_ngrams(documents: DataFrame, words: int = WORDS, share: float = FRE
     return np.sort(found.to_numpy(np.int64).view(np.uint64))
 
 
+def _listed(hashes: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Which hashes are in a sorted list."""
+    if not len(listed):
+        return np.zeros(len(hashes), bool)
+    return listed[np.minimum(np.searchsorted(listed, hashes), len(listed) - 1)] == hashes
+
+
 def _holder() -> Column:
     """A key by which a row's text is found again: its id, or else a hash of the text."""
     return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
@@ -170,7 +221,7 @@ def document_sets(documents: DataFrame, frequent: np.ndarray, words: int = WORDS
                     met.clear()
                 met.add(key)
                 n_first = len(hashes) + (-percent * len(hashes) // 100) + 1
-                common = np.isin(hashes, last.value)
+                common = _listed(hashes, last.value)
                 first = np.concatenate([hashes[~common], hashes[common]])[:n_first]
                 rows.append((doc_id, holder, key, len(hashes), first.view(np.int64), parity_sketch(hashes)))
             if rows:
