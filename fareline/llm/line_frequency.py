@@ -21,6 +21,8 @@ from fareline.llm.storage import saved
 # Share of a host's distinct texts that may hold a line, and how many always may.
 MAX_SHARE = 1 / 20
 MAX_DOCUMENTS = 5
+# Lines that a filter lists at most, 8 bytes each.
+LISTED_LINES = 10_000
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
@@ -33,10 +35,29 @@ def line_hash(host: Column, line: Column) -> Column:
     return F.xxhash64(host, plain)
 
 
+def line_hashes(host: str) -> Column:
+    """Hashes of the lines of a text that are not blank, each once."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.when(F.trim(line) != "", line_hash(F.col(host), line)))
+    return F.array_compact(F.array_distinct(lines))
+
+
+def holds_any(host: str, lines: DataFrame) -> Column:
+    """Whether a text may hold one of the ``lines``.
+
+    Few lines are listed in the filter, so that texts without them never move.
+    With more than ``LISTED_LINES`` every text may hold one: the join that
+    follows finds out.
+    """
+    listed = [r["line"] for r in lines.select("line").distinct().limit(LISTED_LINES + 1).collect()]
+    if len(listed) > LISTED_LINES:
+        return F.lit(True)
+    return F.coalesce(F.arrays_overlap(line_hashes(host), F.lit(np.array(listed, np.int64))), F.lit(False)) if listed else F.lit(False)
+
+
 def frequent_lines(documents: DataFrame, host: str, max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_SHARE) -> DataFrame:
-    """``doc_key, line_hashes``: for each document that holds some, the lines
-    found in more than ``max_share`` of the distinct texts of its host, and in
-    more than ``max_documents``.
+    """``doc_key, line``: the lines of each document found in more than
+    ``max_share`` of the distinct texts of its host, and in more than
+    ``max_documents``.
 
     Copies and near copies of a text count once, so a text does not lose its
     own lines because it was copied with small edits.  The document with the
@@ -47,8 +68,8 @@ def frequent_lines(documents: DataFrame, host: str, max_documents: int = MAX_DOC
         _doc_key().alias("doc_key"),
         F.xxhash64(host).alias("host"),
         F.xxhash64("text").alias("content"),
-        F.explode(F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.when(F.trim(line) != "", line_hash(F.col(host), line))))).alias("line"),
-    ).where(F.col("line").isNotNull())
+        F.explode(line_hashes(host)).alias("line"),
+    )
     lines = saved(lines, "line-hashes")
     hosts = lines.select("host", "content").distinct().groupBy("host").agg((F.count("*") * max_share).alias("limit"))
     texts = lines.groupBy("host", "line", "content").agg(F.min("doc_key").alias("copy_key"))
@@ -57,11 +78,11 @@ def frequent_lines(documents: DataFrame, host: str, max_documents: int = MAX_DOC
     common = saved(common.select("line", "first_key", "limit"), "common-lines")
     # Only for these lines it matters which of the texts are near copies.
     holders = saved(texts.join(common, "line").select("line", "content", "copy_key"), "line-holders")
-    groups = _near_copies(documents, holders.select("content", "copy_key").distinct())
+    groups = _near_copies(documents.where(holds_any(host, common)), holders.select("content", "copy_key").distinct())
     counted = holders.join(groups, "content").groupBy("line").agg(F.count_distinct("component_id").alias("n"))
     frequent = common.join(counted.where(F.col("n") > max_documents), "line").where("n > limit")
-    removed = lines.join(saved(frequent.select("line", "first_key"), "frequent-lines"), "line").where(F.col("doc_key") != F.col("first_key"))
-    return removed.groupBy("doc_key").agg(F.collect_set("line").alias("line_hashes"))
+    frequent = saved(frequent.select("line", "first_key"), "frequent-lines")
+    return lines.join(frequent, "line").where(F.col("doc_key") != F.col("first_key")).select("doc_key", "line")
 
 
 def _near_copies(documents: DataFrame, texts: DataFrame) -> DataFrame:
@@ -86,10 +107,15 @@ def without_frequent_lines(
     """
     kept = [c for c in documents.columns if c != "clean_text"]
     removed = saved(frequent_lines(documents, host, max_documents, max_share), "removed-lines")
-    joined = documents.withColumn("_key", _doc_key()).join(removed.withColumnRenamed("doc_key", "_key"), "_key", "left")
-    lines = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("line_hashes", line_hash(F.col(host), line)))
-    clean = F.when(F.col("line_hashes").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    return joined.select(*kept, clean.alias("clean_text"))
+    holds = holds_any(host, removed)
+    by_document = removed.groupBy("doc_key").agg(F.collect_set("line").alias("removed"))
+    # The columns travel as one, so none can clash with those of the join.
+    row = F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row")
+    joined = documents.where(holds).select(row, _doc_key().alias("doc_key"), F.col(host).alias("host")).join(by_document, "doc_key", "left")
+    lines = F.filter(F.split("row.text", "\n"), lambda line: ~F.array_contains("removed", line_hash(F.col("host"), line)))
+    clean = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(lines, "\n"))
+    untouched = documents.where(~holds).select(*[F.col(f"`{c}`") for c in kept], F.col("text").alias("clean_text"))
+    return joined.select("row", clean.alias("clean_text")).select("row.*", "clean_text").union(untouched)
 
 
 def repeated_window_words(words: list[bytes]) -> int:
