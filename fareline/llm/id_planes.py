@@ -28,13 +28,14 @@ from pyspark.sql import functions as F
 
 from fareline.llm.encoders import encoder
 from fareline.llm.storage import create_file, open_file, saved
-from fareline.session import work_path
 
 MAGIC = b"IDPLANE1"
 FOOTER = struct.Struct("<QQ8s")
 BLOCK_IDS = 1 << 16
 # A file is closed when it holds this many ids, so no file or document table grows without bound.
 FILE_IDS = 1 << 26
+# Readers hold the list of a file's documents whole.
+FILE_DOCUMENTS = 1 << 20
 
 
 def to_planes(ids: np.ndarray, plane_bits: int = 8) -> list[bytes]:
@@ -187,7 +188,7 @@ def write_id_planes(
                     path, out = create_file(folder, ".planes")
                     writer = PlaneWriter(out, block_ids, plane_bits)
                 writer.add(doc_id, encode(text or "") + end)
-                if writer.n_ids >= file_ids:
+                if writer.n_ids >= file_ids or writer.n_documents >= FILE_DOCUMENTS:
                     writer.close()
                     rows.append((partition, len(rows), path, writer.n_documents, writer.n_ids))
                     writer = None
@@ -240,7 +241,3 @@ def read_id_planes(files: DataFrame) -> DataFrame:
     return listed.repartition(tasks, "path").mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary"
     )
-
-
-def new_plane_folder(documents: DataFrame) -> str:
-    return work_path(documents.sparkSession, "id-planes")

@@ -8,7 +8,7 @@ errors allowed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -69,10 +69,24 @@ def _places(words: bytes, part: bytes) -> Iterator[int]:
         at = words.find(part, at + 1)
 
 
+def word_index(words: bytes) -> Callable[[int], int]:
+    """Counts the words before a place; places that ascend cost one pass over the text."""
+    at = n = 0
+
+    def before(place: int) -> int:
+        nonlocal at, n
+        n = n + words.count(b" ", at, place) if place >= at else words.count(b" ", 0, place)
+        at = place
+        return n
+
+    return before
+
+
 def exact_places(words: bytes, phrases: dict[str, str]) -> list[tuple[int, str]]:
     """(word index, label) wherever the words of a phrase stand in a row."""
     found = [(at, label) for phrase, label in phrases.items() for at in _places(words, f" {phrase} ".encode())]
-    return [(words.count(b" ", 0, at), label) for at, label in sorted(found)]
+    index = word_index(words)
+    return [(index(at), label) for at, label in sorted(found)]
 
 
 def fuzzy_places(words: bytes, notices: dict[str, str], per_error: int = CHARACTERS_PER_ERROR) -> list[dict]:
@@ -80,7 +94,7 @@ def fuzzy_places(words: bytes, notices: dict[str, str], per_error: int = CHARACT
     last word, errors, score (1 without errors) and the matched words."""
     found: dict[tuple, dict] = {}
     for phrase, label, errors, parts, pattern in _searches(tuple(notices.items()), per_error):
-        tried = -1
+        tried, index = -1, word_index(words)
         for start in sorted({at - offset for offset, part in parts for at in _places(words, part)}):
             if start <= tried:
                 continue
@@ -89,7 +103,7 @@ def fuzzy_places(words: bytes, notices: dict[str, str], per_error: int = CHARACT
             around = words[low : max(0, start) + len(phrase) + 4 * errors + 1].decode("utf-8", "ignore")
             if match := pattern.search(around):
                 tried = start + errors
-                first = words.count(b" ", 0, low) + around.count(" ", 0, match.start()) - 1
+                first = index(low) + around.count(" ", 0, match.start()) - 1
                 wrong = sum(match.fuzzy_counts)
                 found[first, label] = {
                     "label": label,
@@ -116,7 +130,8 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notic
     smallest and largest of their starts (null without any); ``labels`` joins
     those of both searches; ``score`` is that of the best match, 0 without one;
     ``notices`` lists the matches with their spans in words.  Null texts count
-    as empty.  Texts are scanned where they are read: nothing is shuffled.
+    as empty, repeated rows give a row each, and the time for a text grows with its
+    length.  Texts are scanned where they are read: nothing is shuffled.
     """
     struct = pa.struct(
         [("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("errors", pa.int64()), ("score", pa.float64()), ("found", pa.string())]

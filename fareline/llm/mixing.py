@@ -81,7 +81,9 @@ def mix_sources(
     one aggregation tries them all.  Per source, only sums are shuffled.
     """
     kept = [c for c in documents.columns if c not in ("size", "source_size", "target", "copies")]
-    sized = documents.select(*kept, word_count(F.col("text")).alias("size"))
+    # The columns travel as one, so none can clash with those made here.
+    row = F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row")
+    sized = documents.select(row, "doc_id", "source", word_count(F.col("text")).alias("size"))
     thin = saved(sized.select("doc_id", "source", "size"), "mix-sizes")
     targets = saved(source_targets(thin, weights, total_share, max_repeats), "mix-targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -101,10 +103,12 @@ def mix_sources(
     seeds = extra.select(F.col("source").alias("rate_source"), "source_size", "target", "rate", misses[0]["seed"].alias("seed"))
     drawn = _draw(F.col("doc_id"), F.col("seed")) < fraction
     copies = (F.floor("rate") + drawn.cast("int")).cast("int")
-    return rated(sized, saved(seeds, "mix-seeds")).select(*kept, "size", "source_size", "target", copies.alias("copies"))
+    return rated(sized, saved(seeds, "mix-seeds")).select("row", "size", "source_size", "target", copies.alias("copies")).select(
+        "row.*", "size", "source_size", "target", "copies"
+    )
 
 
 def repeated(mixed: DataFrame) -> DataFrame:
     """The mixture itself: every document as often as ``copies`` says."""
-    times = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return mixed.select(*[c for c in mixed.columns if c != "copies"], times.alias("_copy")).drop("_copy")
+    row = F.struct(*[F.col(f"`{c}`") for c in mixed.columns if c != "copies"])
+    return mixed.select(F.explode(F.array_repeat(row, F.col("copies"))).alias("row")).select("row.*")

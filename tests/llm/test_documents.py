@@ -23,6 +23,26 @@ def test_signals_of_known_text():
     assert line_frequency.signals("") == (0, 0, 0, 0, 0)
 
 
+def plain_signals(text: str) -> tuple[int, ...]:
+    words = WORD.findall(text)
+    lines = [line for line in text.split("\n") if WORD.search(line)]
+    windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+    times = Counter(windows)
+    repeated = {i + k for i, w in enumerate(windows) if times[w] > 1 for k in range(3)}
+    return len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), sum(l in lines[:i] for i, l in enumerate(lines)), len(repeated)
+
+
+def test_signals_equal_a_plain_count(spark):
+    rng = random.Random(11)
+    parts = ["a", "b", "é#", "中|", "x<y", "\u3000", "a b a", "100%", "😀"]
+    texts = ["".join(rng.choice(parts) + rng.choice(" \n\t\r\v  ") for _ in range(rng.randint(0, 150))) for _ in range(200)]
+    rows = [(i, text, "s") for i, text in enumerate(texts)]
+    for r in line_frequency.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        n_words, *_, n_repeated = expected = plain_signals(texts[r["doc_id"]])
+        assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == expected
+        assert r["base_failed"] == (n_words < 50 or 100 * n_repeated > 50 * n_words) and not (r["kept"] and r["base_failed"])
+
+
 def test_frequent_lines_of_a_host_go_and_depleted_documents_too(spark):
     rng = random.Random(2)
     menu = "Home 1 | About | Contact " + "menu " * 30
@@ -196,6 +216,54 @@ def test_licence_places_and_errors():
     assert license_search.fuzzy_places(license_search.normalised("a patchy licence"), license_search.NOTICES) == []
 
 
+def test_licence_places_equal_a_plain_search(spark):
+    rng = random.Random(13)
+    parts = [*" ".join(license_search.PHRASES).split(), "GNU General Public License", "cc-by", "MIT licence", "né", "the"]
+    texts = [rng.choice(" -.\n").join(rng.choice(parts) for _ in range(rng.randint(0, 60))) for _ in range(300)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    for r in license_search.scan_licenses(table).collect():
+        words = word.findall("".join(c.lower() if c.isascii() else c for c in texts[r["doc_id"]]))
+        places = [(i, label) for i in range(len(words)) for phrase, label in license_search.PHRASES.items() if words[i : i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in places] or [None]
+        found = (r["n_words"], r["n_base"], r["first_word"], r["last_word"], r["base_labels"])
+        assert found == (len(words), len(places), starts[0], starts[-1], ",".join(sorted({label for _, label in places})))
+        assert {label for _, label in places} <= set(r["labels"].split(","))
+
+
+def test_seeded_notice_search_finds_what_a_full_scan_finds():
+    import regex
+
+    rng = random.Random(14)
+    for _ in range(300):
+        phrase = rng.choice(list(license_search.NOTICES))
+        edited = list(phrase)
+        for _ in range(rng.randint(0, len(phrase) // 10 + 1)):
+            edited[rng.randrange(len(edited))] = rng.choice(["", "x", "e "])
+        words = license_search.normalised(f"{prose(rng, 20)} {''.join(edited)} {prose(rng, 20)}")
+        pattern = regex.compile(rf"(?<= )(?:{phrase}){{e<={len(phrase) // 10}}}(?= )")
+        found = license_search.fuzzy_places(words, {phrase: "label"})
+        assert bool(found) == bool(pattern.search(words.decode()))
+
+
+def test_word_indices_follow_places_in_any_order():
+    words = license_search.normalised("one two three four")
+    index = license_search.word_index(words)
+    assert [index(words.index(w)) for w in (b" two", b" four", b" one", b" three")] == [1, 3, 0, 2]
+
+
+def test_words_are_hashed_alike_wherever_they_stand(monkeypatch):
+    rng = random.Random(15)
+    words = list({"".join(rng.choices("abé中", k=rng.randint(1, 9))) for _ in range(500)})
+    text = "".join(w + rng.choice([" ", "\n\t", "  "]) for w in words * 2).encode()
+    alone = [int(ngram_join.word_hashes(w.encode())[0]) for w in words]
+    assert len(set(alone)) == len(words)
+    assert ngram_join.word_hashes(text).tolist() == alone * 2
+    monkeypatch.setattr(ngram_join, "SEGMENT", 50)
+    assert ngram_join.word_hashes(text).tolist() == alone * 2
+    assert not len(ngram_join.word_hashes(b" \n ")) and not len(ngram_join.word_hashes(b""))
+
+
 def test_licence_scan_of_odd_documents(spark):
     rows = license_search.scan_licenses(odd_documents(spark)).collect()
     words = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")

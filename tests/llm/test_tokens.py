@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -92,6 +92,22 @@ def test_packed_pieces_rebuild_every_document(spark):
     for r in rows:
         ids = sequences[r["sequence_id"]][r["offset"] : r["offset"] + r["length"]]
         assert zlib.crc32(ids.tobytes()) == r["ids_crc32"]
+    # The pieces of every document, by their places, are its ids as the tokenizer gives them.
+    wanted = Counter()
+    for doc_id, text, *_ in odd_rows():
+        ids = np.array([*whole_ids(text), 0], "<u4")
+        wanted[doc_id, len(ids), ids.tobytes()] += 1
+    pieces_of = defaultdict(list)
+    for r in rows:
+        pieces_of[r["doc_id"], r["doc_tokens"], r["start"]].append(sequences[r["sequence_id"]][r["offset"] : r["offset"] + r["length"]].tobytes())
+    rebuilt = Counter()
+    for (doc_id, n, start), first in pieces_of.items():
+        for piece in first if start == 0 else []:
+            ids = piece
+            while len(ids) < 4 * n:
+                ids += pieces_of[doc_id, n, len(ids) // 4][0]
+            rebuilt[doc_id, n, ids] += 1
+    assert {k: v for k, v in rebuilt.items() if k[0] is not None} == {k: v for k, v in wanted.items() if k[0] is not None}
     by_document = Counter()
     for r in rows:
         by_document[r["doc_id"]] += r["length"]
