@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline import streaming
-from fareline.plans import analytics, charts, checks, loads, models, quality, reports
+from fareline.functions.expressions import DEFAULT_END, DEFAULT_START
+from fareline.plans import analytics, charts, checks, loads, models, movements, quality, reports
 from fareline.session import table_path, work_path
 from fareline.sinks.store import TripStore
+from fareline.sinks.summary import DailySummary
 from fareline.sources.landing import CURRENT, LEGACY, LISTING, LandingTables
+from fareline.sources.trips import conform
 
 
 def _trips(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -271,6 +274,34 @@ def congestion_fee_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
     return analytics.congestion_fee_monthly(_trips(spark, landing_dir))
 
 
+# Movements --------------------------------------------------------------------------
+
+
+def peak_trips_under_way(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per date, the largest number of trips under way at the same moment, and when."""
+    return movements.peak_trips_under_way(_trips(spark, landing_dir))
+
+
+def shareable_trips_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per month, trips that could share a taxi and the trips that pairing would save."""
+    return movements.shareable_trips_monthly(_trips(spark, landing_dir))
+
+
+def zone_pair_duration_percentiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Exact median and 90th percentile duration of each zone pair, overall and by year."""
+    return movements.zone_pair_duration_percentiles(_trips(spark, landing_dir))
+
+
+def route_charge_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Trips charged more than three times the median of their route."""
+    return movements.route_charge_outliers(_trips(spark, landing_dir))
+
+
+def demand_forecast_accuracy(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per pickup zone, the errors of the four-week demand forecast over all past hours."""
+    return movements.demand_forecast_accuracy(_trips(spark, landing_dir))
+
+
 # Data quality -----------------------------------------------------------------------
 
 
@@ -406,6 +437,43 @@ def storage_footprint(spark: SparkSession, landing_dir: str) -> DataFrame:
     return checks.storage_footprint(spark, store.trips_path)
 
 
+def scan_stored_trips(
+    spark: SparkSession, landing_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END
+) -> DataFrame:
+    """Load everything, then read the stored trips picked up in ``[start, end)``
+    without opening the partitions of other months."""
+    return _loaded_store(spark, LandingTables(spark, landing_dir)).scan_trips(start, end)
+
+
+def initialise_warehouse(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Create and fill a new store, repeat that (which changes nothing), and
+    report every column's declaration and nulls."""
+    land = LandingTables(spark, landing_dir)
+    store = _new_store(spark)
+    for _ in range(2):
+        loads.initialise_warehouse(store, land, land.zones)
+    return loads.column_report(store)
+
+
+def compact_trip_store(spark: SparkSession, landing_dir: str, appends: int = 3) -> DataFrame:
+    """Fill a new store in several appends, then merge the small files they leave."""
+    store = _new_store(spark)
+    content = LandingTables(spark, landing_dir).stored_trips()
+    for part in range(appends):
+        store.append_months(content.where(F.pmod(F.xxhash64("tpep_pickup_datetime", "DOLocationID"), F.lit(appends)) == part))
+    return loads.compact_trip_store(store)
+
+
+def refresh_trip_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Store a daily summary per pickup zone, then bring it up to date with the
+    corrected files; only dates that lose or gain trips are computed again."""
+    land = LandingTables(spark, landing_dir)
+    summary = DailySummary(spark, work_path(spark, "trip-summary"))
+    summary.build(land.trips())
+    summary.apply_corrections(land.trips(), conform(land.redeliveries, stored=False))
+    return summary.read()
+
+
 def load_new_months(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Load every landed month not yet loaded successfully, or delivered again
     since, and report what was loaded."""

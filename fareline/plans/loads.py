@@ -10,12 +10,14 @@ tables (``LandingTables``) or a folder of monthly files (``MonthlyFiles``).
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.operators.topk import in_order
 from fareline.plans.charts import CHART_SQL, DASHBOARDS
 from fareline.plans.checks import month_row_count
 from fareline.plans.quality import normalized_status
@@ -24,12 +26,15 @@ from fareline.plans.reports import REPORTS
 from fareline.plans.sqltext import TRIPS_CTE, WITH_WINDOW
 from fareline.schema import LOAD_LOG_SCHEMA, STORED_TRIP_SCHEMA
 from fareline.session import table_path, work_path
-from fareline.sinks.store import MissingMonthError, TripStore
+from fareline.sinks.store import FILE_BYTES, MissingMonthError, TripStore
 
 # Months loaded by default when a range is not given.
 DEFAULT_FIRST_MONTH = 201901
 DEFAULT_LAST_MONTH = 202403
 
+# Due months that one write loads.
+MONTHS_AT_ONCE = 12
+
 
 def load_trip_month(store: TripStore, source, month_key: int) -> int:
     """Replace source month ``month_key`` with its file's content and return
@@ -144,77 +149,121 @@ def load_new_months(
     delivered more than once from its re-deliveries; ``MonthlyFiles`` reads
     the file now at the month's path).  ``listing`` (default: the landing
     tables' listing) decides what is due.
-    Past runs are ``history`` plus this store's own load log.  Each due
-    month is logged as running, all due months are replaced in one write,
-    and each is then logged with its outcome, so a rerun after a stop picks
-    up exactly the months without a logged success.  A write that fails is
-    logged as failed before its error is raised.  Empty deliveries are
-    skipped and logged as such.
+    Past runs are ``history`` plus this store's own load log.  A year of due
+    months at a time is logged as running, replaced in one write and logged with
+    its outcome, so a rerun after a stop loads only the months of the write that
+    was stopped and those after it.  ``attempt`` counts a month's earlier runs.
+    A write that fails is logged as failed before its error is raised.  Empty
+    deliveries are skipped and logged as such.
     """
     spark = store.spark
-    own = store.read_log().select("source_month", "status", "started_at")
-    runs = own if history is None else history.select("source_month", "status", "started_at").unionByName(own)
+    own = store.read_log().select("run_id", "source_month", "status", "started_at")
+    runs = own
+    if history is not None:
+        runs = history.select(F.col("run_id").cast("long"), "source_month", "status", "started_at").unionByName(own)
     listing = tables.listing if listing is None else listing
-    latest = latest_deliveries(listing)
-    due = due_months(listing, runs)
-    plan = due.select("source_month", "file_name", "delivered_at", "deliveries").orderBy("source_month").collect()
     skipped = (
-        latest.where(F.col("size_bytes") <= 0)
+        latest_deliveries(listing)
+        .where(F.col("size_bytes") <= 0)
         .join(runs.where(normalized_status() == "skipped").select("source_month"), "source_month", "left_anti")
-        .select("source_month", "file_name", "delivered_at")
-        .collect()
     )
+    attempts = runs.groupBy(F.col("source_month").cast("int").alias("source_month")).agg(F.countDistinct("run_id").cast("int").alias("earlier"))
+    wanted = ["source_month", "file_name", "delivered_at", "deliveries", "earlier"]
+    # One row per month.
+    plan, empty = (
+        months.join(attempts, "source_month", "left").select(*wanted).orderBy("source_month").collect()
+        for months in (due_months(listing, runs), skipped)
+    )
+    next_id = itertools.count(time.time_ns() // 1000)
+
+    def log(entries: list[tuple]) -> None:
+        if entries:
+            store.append_log(spark.createDataFrame(entries, LOAD_LOG_SCHEMA))
+
+    def entry(run_id: int, month, status: str, started: dt.datetime, finished: dt.datetime | None, rows: int | None = None) -> tuple:
+        attempt = (month["earlier"] or 0) + 1
+        return (run_id, month["source_month"], attempt, status, started, finished, month["file_name"], month["delivered_at"], rows)
+
+    now = _now()
+    log([entry(next(next_id), month, "skipped", now, now, 0) for month in empty])
+    finished_runs = []
+    for first in range(0, len(plan), MONTHS_AT_ONCE):
+        group = [(next(next_id), month) for month in plan[first : first + MONTHS_AT_ONCE]]
+        started = _now()
+        log([entry(run_id, month, "running", started, None) for run_id, month in group])
+        months = spark.createDataFrame(
+            [(month["source_month"], month["deliveries"]) for _, month in group], "source_month int, deliveries long"
+        )
+        content = tables.months_content(months.where(F.col("deliveries") <= 1)).unionByName(
+            tables.months_content(months.where(F.col("deliveries") > 1), corrected=True)
+        )
+        try:
+            loaded = set(store.replace_source_months(content))
+        except Exception:
+            log([entry(run_id, month, "failed", started, _now()) for run_id, month in group])
+            raise
+        stored = store.read_trips().where(F.col("source_month").isin(sorted(loaded)))
+        counts = dict(stored.groupBy("source_month").count().collect()) if loaded else {}
+        outcome = [
+            entry(run_id, month, "success" if month["source_month"] in loaded else "failed", started, _now(), counts.get(month["source_month"], 0))
+            for run_id, month in group
+        ]
+        log(outcome)
+        finished_runs += [(e[1], e[6], e[7], e[8]) for e in outcome]
+    return spark.createDataFrame(finished_runs, "source_month int, file_name string, delivered_at timestamp_ntz, rows_loaded long")
+
+
+def initialise_warehouse(store: TripStore, source, zones: DataFrame, first: int = DEFAULT_FIRST_MONTH, last: int = DEFAULT_LAST_MONTH) -> list[int]:
+    """Create the missing tables, then load the zones and every month from ``first``
+    to ``last`` that has no logged success; returns the months loaded.
+
+    Months are logged once they are stored whole, so a rerun after a stop loads
+    the others again, and a rerun after success changes nothing.
+    """
+    store.create_tables()
+    if store.read_zones().isEmpty():
+        store.replace_zones(zones)
+    done = store.read_log().where(normalized_status() == "success").select("source_month").distinct()
+    content = source.range_content(first, last)
+    # One row per month.
+    months = [r[0] for r in content.select("source_month").distinct().join(done, "source_month", "left_anti").collect()]
+    if not months:
+        return []
     started = _now()
-    base_id = int(time.time() * 1000) * 1000
-    entries = []
-    for i, r in enumerate(plan):
-        entries.append((base_id + i, r["source_month"], 1, "running", started, None, r["file_name"], r["delivered_at"], None))
-    for j, r in enumerate(skipped):
-        entries.append(
-            (base_id + len(plan) + j, r["source_month"], 1, "skipped", started, started, r["file_name"], r["delivered_at"], 0)
+    loaded = store.replace_source_months(content.where(F.col("source_month").isin(months)), months=months)
+    run = time.time_ns() // 1000
+    entries = [(run + i, month, 1, "success", started, _now(), None, None, None) for i, month in enumerate(loaded)]
+    store.append_log(store.spark.createDataFrame(entries, LOAD_LOG_SCHEMA))
+    return loaded
+
+
+def column_report(store: TripStore) -> DataFrame:
+    """Every stored column as declared, with its table's rows and the column's nulls."""
+    found = None
+    for name, table in (("trips", store.read_trips()), ("taxi_zones", store.read_zones())):
+        nulls = F.map_from_arrays(
+            F.array(*map(F.lit, table.columns)), F.array(*[F.count(F.when(F.col(c).isNull(), 1)) for c in table.columns])
         )
-    if entries:
-        store.append_log(spark.createDataFrame(entries, LOAD_LOG_SCHEMA))
-    if not plan:
-        return spark.createDataFrame([], "source_month int, file_name string, delivered_at timestamp_ntz, rows_loaded long")
-
-    months = spark.createDataFrame(
-        [(r["source_month"], r["deliveries"]) for r in plan], "source_month int, deliveries long"
-    )
-    content = tables.months_content(months.where(F.col("deliveries") <= 1)).unionByName(
-        tables.months_content(months.where(F.col("deliveries") > 1), corrected=True)
-    )
-    try:
-        loaded = set(store.replace_source_months(content))
-    except Exception:
-        stopped = _now()
-        failed = [(*e[:3], "failed", started, stopped, *e[6:]) for e in entries[: len(plan)]]
-        store.append_log(spark.createDataFrame(failed, LOAD_LOG_SCHEMA))
-        raise
-    counts = {
-        r["source_month"]: r["n"]
-        for r in store.read_trips()
-        .join(F.broadcast(months.select("source_month")), "source_month", "left_semi")
-        .groupBy("source_month")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
-    }
-    finished = _now()
-    outcome = []
-    for i, r in enumerate(plan):
-        m = r["source_month"]
-        status = "success" if m in loaded else "failed"
-        outcome.append((base_id + i, m, 1, status, started, finished, r["file_name"], r["delivered_at"], int(counts.get(m, 0))))
-    store.append_log(spark.createDataFrame(outcome, LOAD_LOG_SCHEMA))
-    ids = [e[0] for e in outcome]
-    return (
-        store.read_log()
-        .where(F.col("run_id").isin(ids) & (F.col("status") != "running"))
-        .select("source_month", "file_name", "delivered_at", "rows_loaded")
-        .orderBy("source_month")
+        counts = table.agg(F.count(F.lit(1)).alias("row_count"), nulls.alias("nulls"))
+        counts = counts.select(F.lit(name).alias("table_name"), "row_count", F.explode("nulls").alias("column_name", "null_count"))
+        found = counts if found is None else found.union(counts)
+    report = store.declared_columns().join(found, ["table_name", "column_name"])
+    return report.select("table_name", "column_name", "position", "column_type", "nullable", "row_count", "null_count").transform(
+        in_order("table_name", "position")
     )
 
 
+def compact_trip_store(store: TripStore, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Merge the small files of the store; per partition its trips, and its files before and after."""
+    spark = store.spark
+    layout = spark.createDataFrame(store.partition_files().collect(), "source_month int, pickup_month int, files long, bytes long")
+    store.compact(file_bytes)
+    months = ["source_month", "pickup_month"]
+    rows = store.read_trips().groupBy(*months).agg(F.count(F.lit(1)).alias("row_count"))
+    before, after = layout.select(*months, F.col("files").alias("files_before")), store.partition_files().select(*months, F.col("files").alias("files_after"))
+    return rows.join(before, months).join(after, months).transform(in_order(*months))
+
+
 # --------------------------------------------------------------------------
 # Dashboards and report views
 # --------------------------------------------------------------------------
@@ -318,6 +367,9 @@ BACKFILL_TRIP_MONTHS_SQL = (
     f"{STORED_CTE}\nSELECT * FROM stored WHERE source_month BETWEEN {DEFAULT_FIRST_MONTH} AND {DEFAULT_LAST_MONTH}"
 )
 
+SCAN_STORED_TRIPS_SQL = f"""{STORED_CTE}
+SELECT * FROM stored WHERE tpep_pickup_datetime >= TIMESTAMP '2019-01-01' AND tpep_pickup_datetime < TIMESTAMP '2024-01-01'"""
+
 DROP_TRIP_MONTH_SQL = f"{STORED_CTE}\nSELECT * FROM stored WHERE pickup_month <> {DEFAULT_LOAD_MONTH}"
 
 DEDUP_STORED_TRIPS_SQL = f"{STORED_CTE}\nSELECT DISTINCT * FROM stored"
@@ -378,6 +430,9 @@ __all__ = [
     "latest_deliveries",
     "due_months",
     "load_new_months",
+    "initialise_warehouse",
+    "column_report",
+    "compact_trip_store",
     "publish_dashboards",
     "register_report_views",
     "query_reports",

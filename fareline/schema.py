@@ -52,6 +52,17 @@ ZONE_SCHEMA = T.StructType(
     ]
 )
 
+# Columns of the stored tables as they were declared.
+DECLARATION_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType(), False),
+        T.StructField("column_name", T.StringType(), False),
+        T.StructField("position", T.IntegerType(), False),
+        T.StructField("column_type", T.StringType(), False),
+        T.StructField("nullable", T.BooleanType(), False),
+    ]
+)
+
 # One row per load attempt written by the load jobs.
 LOAD_LOG_SCHEMA = T.StructType(
     [

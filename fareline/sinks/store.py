@@ -5,6 +5,8 @@ Layout under the store root::
     trips/source_month=YYYYMM/pickup_month=YYYYMM/part-*.parquet
     zones/part-*.parquet
     load_log/part-*.parquet
+    declarations/part-*.parquet     columns of the tables as declared
+    compactions/<run>/              copies of partitions while their files are merged
 
 Partitioning by ``source_month`` first makes a month's reload a static
 overwrite of one directory: rows of that file that were picked up in other
@@ -20,13 +22,23 @@ rerun after a failure replaces what a stopped run left behind.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareline.functions.expressions import DEFAULT_END, DEFAULT_START, in_window
-from fareline.schema import LOAD_LOG_SCHEMA, STORED_TRIP_SCHEMA, TRIP_COLUMN_NAMES, ZONE_SCHEMA
+from fareline.schema import (
+    DECLARATION_SCHEMA,
+    LOAD_LOG_SCHEMA,
+    PARTITION_COLUMNS,
+    STORED_TRIP_SCHEMA,
+    TRIP_COLUMN_NAMES,
+    ZONE_SCHEMA,
+)
 from fareline.session import table_path
 from fareline.sources.zones import conform_zones
 
@@ -35,6 +47,9 @@ PARTITION_DIR = re.compile(r"source_month=(\d+)/pickup_month=(-?\d+)$")
 # Order of rows inside the stored files.
 FILE_ORDER = ["PULocationID", "tpep_pickup_datetime"]
 
+# Size that merged files should have.
+FILE_BYTES = 128 * 1024 * 1024
+
 
 class MissingMonthError(RuntimeError):
     """A month's file is absent or empty; nothing was deleted."""
@@ -49,6 +64,8 @@ class TripStore:
         self.trips_path = table_path(self.root, "trips")
         self.zones_path = table_path(self.root, "zones")
         self.log_path = table_path(self.root, "load_log")
+        self.declarations_path = table_path(self.root, "declarations")
+        self.compactions_path = table_path(self.root, "compactions")
 
     # File system helpers ---------------------------------------------------------
 
@@ -68,45 +85,21 @@ class TripStore:
                 return True
         return False
 
+    def _months_at(self, pattern: str) -> list[tuple[int, int]]:
+        """(source_month, pickup_month) of the partition directories that match."""
+        path, fs = self._fs(table_path(self.trips_path, pattern))
+        found = [PARTITION_DIR.search(str(st.getPath().toUri().getPath())) for st in fs.globStatus(path) or []]
+        return sorted({(int(m.group(1)), int(m.group(2))) for m in found if m})
+
     def partitions(self, source_months: list[int] | None = None) -> list[tuple[int, int]]:
-        """(source_month, pickup_month) of every partition directory that
-        holds a data file, optionally only under the given source months.
-        A directory listing: no file is opened."""
-        roots = (
-            [self.trips_path]
-            if source_months is None
-            else [self.partition_path(s) for s in sorted(set(source_months))]
-        )
-        found: set[tuple[int, int]] = set()
-        for root in roots:
-            hpath, fs = self._fs(root)
-            if not fs.exists(hpath):
-                continue
-            it = fs.listFiles(hpath, True)
-            while it.hasNext():
-                p = it.next().getPath()
-                if p.getName().startswith(("_", ".")):
-                    continue
-                m = PARTITION_DIR.search(str(p.getParent().toUri().getPath()))
-                if m:
-                    found.add((int(m.group(1)), int(m.group(2))))
-        return sorted(found)
+        """(source_month, pickup_month) of every partition directory, optionally only
+        under the given source months.  Only directories are listed."""
+        months = "*" if source_months is None else "{" + ",".join(map(str, sorted(set(source_months)))) + "}"
+        return self._months_at(f"source_month={months}/pickup_month=*")
 
     def pickup_month_partitions(self, pickup_month: int) -> list[int]:
-        """Source months that hold a partition directory for ``pickup_month``
-        (one glob over the directory names)."""
-        jvm = self.spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(
-            table_path(self.trips_path, "source_month=*", f"pickup_month={int(pickup_month)}")
-        )
-        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        statuses = fs.globStatus(pattern) or []
-        months = set()
-        for st in statuses:
-            m = PARTITION_DIR.search(str(st.getPath().toUri().getPath()))
-            if m and self._has_data(str(st.getPath())):
-                months.add(int(m.group(1)))
-        return sorted(months)
+        """Source months that hold a partition directory for ``pickup_month``."""
+        return [source for source, _ in self._months_at(f"source_month=*/pickup_month={int(pickup_month)}")]
 
     def partition_path(self, source_month: int, pickup_month: int | None = None) -> str:
         path = table_path(self.trips_path, f"source_month={int(source_month)}")
@@ -135,23 +128,43 @@ class TripStore:
                 writer = writer.partitionBy("source_month", "pickup_month")
             writer.parquet(path)
             made.append(name)
+        if not self._has_data(self.declarations_path):
+            declared = [
+                (name, field.name, position, field.dataType.simpleString(), field.nullable)
+                for name, schema in (("trips", STORED_TRIP_SCHEMA), ("taxi_zones", ZONE_SCHEMA))
+                for position, field in enumerate(schema, start=1)
+            ]
+            spark.createDataFrame(declared, DECLARATION_SCHEMA).coalesce(1).write.mode("overwrite").parquet(self.declarations_path)
         self.refresh()
         return made
 
+    def declared_columns(self) -> DataFrame:
+        """Each column's type and whether it may be null, as the tables were created.
+
+        Parquet reads call every column nullable, so the declaration is a table of its own."""
+        return self.spark.read.schema(DECLARATION_SCHEMA).parquet(self.declarations_path)
+
     # Reading -----------------------------------------------------------------------
 
     def read_trips(self) -> DataFrame:
         """The stored trips with their two partition columns."""
         if not self._has_data(self.trips_path):
             return self.spark.createDataFrame([], STORED_TRIP_SCHEMA)
-        df = self.spark.read.option("basePath", self.trips_path).parquet(self.trips_path)
-        return df.select(*TRIP_COLUMN_NAMES, F.col("source_month").cast("int"), F.col("pickup_month").cast("int"))
+        trips = self.spark.read.schema(STORED_TRIP_SCHEMA).option("basePath", self.trips_path).parquet(self.trips_path)
+        for copy in self._unfinished_compactions():
+            # Their partitions may be half replaced; the copies are whole.
+            rows = self._copied(copy)
+            months = F.broadcast(rows.select(*PARTITION_COLUMNS).distinct())
+            trips = trips.join(months, PARTITION_COLUMNS, "left_anti").unionByName(rows)
+        return trips.select(*STORED_TRIP_SCHEMA.fieldNames())
 
     def scan_trips(self, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
         """Stored trips picked up in ``[start, end)``.  The pickup bound is
-        repeated on ``pickup_month`` so whole partitions are pruned."""
+        repeated on ``pickup_month``, from the month of ``start`` to that of the last
+        instant before ``end``, so no partition without such trips is opened."""
+        last = dt.datetime.fromisoformat(end) - dt.timedelta(microseconds=1)
         lo = int(start[:4]) * 100 + int(start[5:7])
-        hi = int(end[:4]) * 100 + int(end[5:7])
+        hi = last.year * 100 + last.month
         return (
             self.read_trips()
             .where((F.col("pickup_month") >= lo) & (F.col("pickup_month") <= hi))
@@ -198,6 +211,7 @@ class TripStore:
         month's directory is overwritten statically, so its earlier rows of
         every pickup month go, and no other source month is touched.
         """
+        self.finish_compactions()
         rows = content.where(F.col("source_month") == int(source_month))
         if rows.isEmpty():
             raise MissingMonthError(f"no trip rows for source month {source_month}")
@@ -218,6 +232,7 @@ class TripStore:
         is nothing to replace.  A run stopped midway leaves partitions
         behind, so its rerun takes the replacing path.
         """
+        self.finish_compactions()
         if months is not None and not self.partitions(months):
             if len(months) == 1:
                 self.append_source_month(content, months[0])
@@ -255,20 +270,90 @@ class TripStore:
     def append_source_month(self, content: DataFrame, source_month: int) -> None:
         """Add ``content`` to source month ``source_month`` without removing
         anything: the plain insert, which duplicates rows when repeated."""
+        self.finish_compactions()
         rows = content.where(F.col("source_month") == int(source_month)).drop("source_month")
         ordered = self._ordered(rows, ["pickup_month"] + FILE_ORDER)
         ordered.write.mode("append").partitionBy("pickup_month").parquet(self.partition_path(source_month))
         self.refresh()
 
+    def append_months(self, content: DataFrame) -> None:
+        """Add ``content`` to its source months without removing anything."""
+        self.finish_compactions()
+        self._write_months(content, replace=False)
+
     def drop_pickup_month(self, pickup_month: int) -> list[int]:
         """Remove every stored trip picked up in ``pickup_month``, whichever
         file it came from; returns the source months touched."""
+        self.finish_compactions()
         touched = self.pickup_month_partitions(pickup_month)
         for s in touched:
             self._empty_partition(s, pickup_month)
         self.refresh()
         return touched
 
+    # Merging files -------------------------------------------------------------------
+
+    def partition_files(self) -> DataFrame:
+        """``source_month, pickup_month, files, bytes`` of every partition, from file names and sizes alone."""
+        files = (
+            self.spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet")
+            .load(self.trips_path)
+        )
+        months = [F.regexp_extract("path", rf"/{c}=(-?\d+)/", 1).try_cast("int").alias(c) for c in PARTITION_COLUMNS]
+        found = files.select(*months, "length").where(F.col(PARTITION_COLUMNS[1]).isNotNull())
+        return found.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> list[tuple[int, int]]:
+        """Merge the files of partitions that hold more than they need at
+        ``file_bytes`` each; returns the partitions rewritten.
+
+        Their rows are first copied whole.  While the copy is marked unfinished,
+        readers take these partitions from it, and the next write or compaction
+        finishes the replacement, so a stop at any point neither loses nor
+        doubles a trip.  Copies stay in the store's ``compactions`` folder.
+        """
+        self.finish_compactions()
+        needed = F.greatest(F.lit(1), F.ceil(F.col("bytes") / file_bytes)).cast("int").alias("needed")
+        todo = self.partition_files().select(*PARTITION_COLUMNS, "files", needed).where(F.col("files") > F.col("needed"))
+        # One row per partition to merge.
+        merges = [tuple(r) for r in todo.select(*PARTITION_COLUMNS, "needed").collect()]
+        if merges:
+            copy = table_path(self.compactions_path, uuid.uuid4().hex)
+            plan = self.spark.createDataFrame(merges, "source_month int, pickup_month int, needed int")
+            self.read_trips().join(F.broadcast(plan), PARTITION_COLUMNS).write.parquet(table_path(copy, "rows"))
+            self._finish(copy)
+        return sorted((source, pickup) for source, pickup, _ in merges)
+
+    def _copied(self, copy: str, extra: list[T.StructField] = []) -> DataFrame:
+        schema = T.StructType(STORED_TRIP_SCHEMA.fields + extra)
+        return self.spark.read.schema(schema).parquet(table_path(copy, "rows"))
+
+    def _unfinished_compactions(self) -> list[str]:
+        """Copies that were written whole, but not marked as finished."""
+        found = []
+        for part in ("rows", "finished"):
+            path, fs = self._fs(table_path(self.compactions_path, "*", part, "_SUCCESS"))
+            found.append({str(st.getPath().getParent().getParent()) for st in fs.globStatus(path) or []})
+        return sorted(found[0] - found[1])
+
+    def finish_compactions(self) -> None:
+        """Complete the replacements that a stop has left unfinished."""
+        for copy in self._unfinished_compactions():
+            self._finish(copy)
+
+    def _finish(self, copy: str) -> None:
+        rows = self._copied(copy, [T.StructField("needed", T.IntegerType())])
+        # One task writes each file; large partitions are dealt evenly over theirs.
+        file = F.pmod(F.monotonically_increasing_id(), F.col("needed"))
+        merged = rows.withColumn("_file", file).repartition(*PARTITION_COLUMNS, "_file")
+        merged = merged.sortWithinPartitions(*PARTITION_COLUMNS, *FILE_ORDER).select(*STORED_TRIP_SCHEMA.fieldNames())
+        writer = merged.write.partitionBy(*PARTITION_COLUMNS).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.trips_path)
+        self.spark.range(1).coalesce(1).write.mode("overwrite").parquet(table_path(copy, "finished"))
+        self.refresh()
+
     def rewrite_trips(self, rows: DataFrame) -> None:
         """Replace the stored partitions ``rows`` covers with ``rows``.
 
