@@ -552,6 +552,11 @@ def tip_likelihood_model(spark: SparkSession, landing_dir: str) -> DataFrame:
     return models.tip_likelihood_model(land.trips(), land.zones)
 
 
+def trip_duration_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Predicted and actual duration of every trip since July 2023, learned from earlier ones."""
+    return models.trip_duration_model(_trips(spark, landing_dir))
+
+
 def zone_demand_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
     """k-means over the zones' weekly demand shares: PULocationID, cluster,
     trip_count and the zone's busiest weekday and hour."""

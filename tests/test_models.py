@@ -138,6 +138,19 @@ def test_tip_model_beats_chance_on_held_out(spark):
     assert 800 < few.where("in_training").count() < 1200
 
 
+def test_later_trip_durations_are_predicted(spark, sf001):
+    from fareline import jobs
+    from fareline.sources.landing import LandingTables
+
+    found = jobs.trip_duration_model(spark, sf001).toPandas()
+    timed = models.timed_trips(LandingTables(spark, sf001).trips()).toPandas()
+    later = timed.tpep_pickup_datetime >= "2023-07-01"
+    assert len(found) == later.sum() and (found.predicted_seconds > 0).all()
+    usual = timed.actual_seconds[~later].median()
+    error = (found.predicted_seconds - found.actual_seconds).abs().mean()
+    assert error <= 0.6 * (found.actual_seconds - usual).abs().mean()
+
+
 def test_approximate_answers_within_bounds(trips):
     exact = {
         r.month: r.n
