@@ -2,10 +2,10 @@
 
 Every vector keeps a short list of its nearest neighbours so far.  Lists start
 from vectors that fall on the same sides of some planes, and get better by
-comparing the neighbours of a vector with each other, until few lists change.  A
-list that is full of near duplicates holds up to four times as many, so large
-groups stay connected.  The search runs on small integer codes of the vectors;
-links are then tested on the vectors themselves.
+comparing the neighbours of a vector with each other, until few vectors find a
+first link.  A list that is full of near duplicates holds up to four times as
+many, so large groups stay connected.  The search runs on small integer codes of
+the vectors; links are then tested on the vectors themselves.
 
 A bounded sample is compared with all vectors to measure how many links lie
 within the groups found; another round with other planes follows while that is
@@ -39,7 +39,7 @@ CODE_ERROR = 0.02
 PLANES = 20
 # Vectors compared with each other at a time.
 BLOCK = 512
-# Lists are good when fewer than this share of their entries are new.
+# A search is done when a step ties no more than this share of the linked vectors for the first time.
 FEW_CHANGES = 0.02
 MOST_STEPS = 8
 # Vectors compared with all others to measure recall, the share of links wanted, and rounds at most.
@@ -109,6 +109,11 @@ def _lists(edges: DataFrame, least: float) -> DataFrame:
     return saved(ranked.where((F.col("rank") <= NEIGHBOURS) | (F.col("cosine") >= least - CODE_ERROR)), "neighbour-lists")
 
 
+def _n_linked(lists: DataFrame, least: float) -> int:
+    """Points that have found a link."""
+    return lists.where(F.col("cosine") >= least - CODE_ERROR).select("point").distinct().count()
+
+
 def _on_same_sides(points: DataFrame, planes: np.ndarray) -> DataFrame:
     """Neighbours among points of a label that are next to each other when sorted by their sides of ``planes``."""
 
@@ -128,15 +133,21 @@ def _on_same_sides(points: DataFrame, planes: np.ndarray) -> DataFrame:
     return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, EDGES)
 
 
-def _descended(lists: DataFrame, points: DataFrame) -> DataFrame:
-    """Better neighbours: what the neighbours of each point are to each other."""
+def _descended(lists: DataFrame, points: DataFrame, least: float) -> DataFrame:
+    """Better neighbours: what the neighbours of each point are to each other.
+
+    An enlarged list that is full of links takes no more: its point is tied to its
+    group well enough, and links are counted group by group later.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _runs(batches, "centre", BLOCK):
             yield _closest(rows, rows["worst"].to_numpy())
 
-    worst = lists.groupBy("point").agg(F.min("cosine").alias("worst"))
-    known = points.select("point", "code").join(worst, "point")
+    held = lists.groupBy("point").agg(F.min("cosine").alias("worst"), F.count("*").alias("n")).where(F.col("n") < NEIGHBOURS * ENLARGED)
+    # A list with room takes anyone, a full one only nearer points, one full of links any further link.
+    worst = F.when(F.col("n") < NEIGHBOURS, -2.0).otherwise(F.least("worst", F.lit(least - CODE_ERROR))).cast("float")
+    known = points.select("point", "code").join(held.select("point", worst.alias("worst")), "point")
     both = lists.select(F.col("point").alias("centre"), F.col("other").alias("point")).union(lists.select("other", "point"))
     order = ["centre", "point"]
     met = both.distinct().join(known, "point").select("centre", "point", "code", "worst")
@@ -291,9 +302,11 @@ def _linked_points(points: DataFrame, least: float) -> DataFrame:
         one, other = rng.integers(0, len(units), (2, PLANES))
         started = _on_same_sides(codes, (units[one] - units[other]).astype(np.float32))
         lists = _lists(started if lists is None else lists.select("point", "other", "cosine").union(started), least)
+        linked = _n_linked(lists, least)
         for _ in range(MOST_STEPS):
-            before, lists = lists, _lists(lists.select("point", "other", "cosine").union(_descended(lists, codes)), least)
-            if lists.join(before, ["point", "other"], "left_anti").count() <= FEW_CHANGES * lists.count():
+            lists = _lists(lists.select("point", "other", "cosine").union(_descended(lists, codes, least)), least)
+            before, linked = linked, _n_linked(lists, least)
+            if linked - before <= FEW_CHANGES * linked:
                 break
         links = _links(lists, points, least)
         grouped = _grouped(points, links)
