@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fareline import streaming
 from fareline.functions.expressions import DEFAULT_END, DEFAULT_START
-from fareline.plans import analytics, charts, checks, loads, models, movements, quality, reports
+from fareline.plans import analytics, charts, checks, deliveries, loads, models, monthly_run, movements, public_figures, quality, reports
 from fareline.session import table_path, work_path
 from fareline.sinks.store import TripStore
 from fareline.sinks.summary import DailySummary
@@ -287,6 +287,11 @@ def shareable_trips_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
     return movements.shareable_trips_monthly(_trips(spark, landing_dir))
 
 
+def empty_drives_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Pickups per zone and month that needed an empty taxi from elsewhere."""
+    return movements.empty_drives_monthly(_trips(spark, landing_dir))
+
+
 def zone_pair_duration_percentiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Exact median and 90th percentile duration of each zone pair, overall and by year."""
     return movements.zone_pair_duration_percentiles(_trips(spark, landing_dir))
@@ -488,6 +493,16 @@ def publish_dashboards(spark: SparkSession, landing_dir: str) -> DataFrame:
     return loads.publish_dashboards(_trips(spark, landing_dir), work_path(spark, "dashboards"))
 
 
+def update_dashboards(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Fill a new store with the months that past runs loaded and publish its
+    dashboards, then do a monthly run; return what changed in each chart."""
+    land = LandingTables(spark, landing_dir)
+    store, dashboards = _new_store(spark), work_path(spark, "dashboards")
+    store.replace_source_months(land.months_content(loads.loaded_months(land.history)))
+    loads.publish_dashboards(store.scan_trips(), dashboards)
+    return monthly_run.update_dashboards(store, land, dashboards, land.history)
+
+
 def register_report_views(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Load all months into a new store and register the report views over its
     trips; return each view's row count, queried through SQL on the views."""
@@ -537,6 +552,31 @@ def stream_new_trip_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     return store.read_trips()
 
 
+# Public figures and deliveries ------------------------------------------------------------
+
+
+def like_for_like_fare_index(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Monthly price index of trips on the same routes; 2019 is 100."""
+    return public_figures.like_for_like_fare_index(_trips(spark, landing_dir))
+
+
+def open_data_release(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Trip figures in the finest groups of at least ten trips."""
+    land = LandingTables(spark, landing_dir)
+    return public_figures.open_data_release(land.trips(), land.zones)
+
+
+def monthly_file_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How far each column of a monthly file has moved from the file before."""
+    return deliveries.monthly_file_drift(_trips(spark, landing_dir))
+
+
+def report_revision_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How each delivery changed the monthly figures reported before it."""
+    land = LandingTables(spark, landing_dir)
+    return deliveries.report_revision_history(land.listing, land.trips(), conform(land.redeliveries, stored=False))
+
+
 # Models ----------------------------------------------------------------------------------
 
 

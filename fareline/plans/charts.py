@@ -178,6 +178,8 @@ class ChartSpec:
     chart: str
     report: str
     build: object
+    # How many of the first columns identify a row.
+    keys: int = 1
 
 
 # Dashboards and their charts, in layout order.
@@ -192,7 +194,7 @@ DASHBOARDS: list[ChartSpec] = [
     ChartSpec("fare_analysis", "chart_avg_fare_over_time", "monthly_trips", chart_avg_fare_over_time),
     ChartSpec("geographic", "chart_top_pickup_zones", "top_pickup_locations", chart_top_pickup_zones),
     ChartSpec("geographic", "chart_top_dropoff_zones", "top_dropoff_locations", chart_top_dropoff_zones),
-    ChartSpec("geographic", "chart_busiest_routes", "top_routes", chart_busiest_routes),
+    ChartSpec("geographic", "chart_busiest_routes", "top_routes", chart_busiest_routes, keys=2),
     ChartSpec("geographic", "chart_revenue_by_pickup_zone", "top_pickup_locations", chart_revenue_by_pickup_zone),
     ChartSpec("passenger_distance", "chart_trips_by_passengers", "passenger_analysis", chart_trips_by_passengers),
     ChartSpec("passenger_distance", "chart_fare_vs_distance", "distance_vs_fare", chart_fare_vs_distance),

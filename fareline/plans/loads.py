@@ -122,6 +122,11 @@ def latest_deliveries(listing: DataFrame) -> DataFrame:
     )
 
 
+def loaded_months(runs: DataFrame) -> DataFrame:
+    """The months that a run has loaded successfully."""
+    return runs.where(normalized_status() == "success").select("source_month").distinct()
+
+
 def due_months(listing: DataFrame, runs: DataFrame) -> DataFrame:
     """Months whose latest delivery is non-empty and has no successful run
     started after it.  ``runs`` has source_month, status and started_at."""
@@ -223,7 +228,7 @@ def initialise_warehouse(store: TripStore, source, zones: DataFrame, first: int
     store.create_tables()
     if store.read_zones().isEmpty():
         store.replace_zones(zones)
-    done = store.read_log().where(normalized_status() == "success").select("source_month").distinct()
+    done = loaded_months(store.read_log())
     content = source.range_content(first, last)
     # One row per month.
     months = [r[0] for r in content.select("source_month").distinct().join(done, "source_month", "left_anti").collect()]
@@ -428,6 +433,7 @@ __all__ = [
     "apply_redelivered_months",
     "dedup_stored_trips",
     "latest_deliveries",
+    "loaded_months",
     "due_months",
     "load_new_months",
     "initialise_warehouse",

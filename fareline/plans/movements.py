@@ -1,5 +1,5 @@
 """Where trips overlap, repeat or stand out: taxis under way at once, trips
-that could share a taxi, durations and charges per route, and how well past
+that could share a taxi, pickups that no taxi nearby could serve, durations and charges per route, and how well past
 demand predicts the next weeks.
 
 Each plan splits its busiest groups: days into minutes, routes into hours or
@@ -141,6 +141,83 @@ def _runs(spans: DataFrame, keys: list[str], gap: int) -> DataFrame:
     return joined.drop("_run")
 
 
+# --------------------------------------------------------------------------
+# Pickups that no taxi nearby could serve
+# --------------------------------------------------------------------------
+
+
+def empty_drives_monthly(
+    trips: DataFrame, wait_seconds: int = 900, chunk_seconds: int = 60, start: str = DEFAULT_START, end: str = DEFAULT_END
+) -> DataFrame:
+    """Per zone and month, how many pickups needed an empty taxi from elsewhere, and
+    how many taxis left empty after a dropoff.
+
+    A taxi that ends a trip can serve one pickup in its zone up to ``wait_seconds``
+    later in the same month.  ``served`` is the largest number of pickups
+    served, which the taxi that has waited longest always taking the next trip gives.
+    Exact repeated rows are one trip; trips that do not end after they start, and
+    dropoffs from ``end`` on, do not count.
+
+    Each ``chunk_seconds`` of a zone are simulated twice, with none and with all of
+    the recent taxis still waiting.  Every number between follows from these two: a
+    further taxi first serves a pickup, beyond that waits until the end, and beyond
+    that gives up.  So chunks run side by side, and joining them takes one short
+    list per zone and month, however many trips it has.
+    """
+    once = windowed(trips, start, end).dropDuplicates().where(duration_micros(PICKUP, DROPOFF) > 0)
+
+    def event(zone: str, time: str, wait: int, *counts: int) -> Column:
+        names = ("pickups", "dropoffs", "leaving")
+        at = (epoch_micros(time) + wait * SECOND).alias("at")
+        return F.struct(F.col(zone).alias("location_id"), month_start(time).alias("month"), at, *[F.lit(n).alias(name) for n, name in zip(counts, names)])
+
+    ended = F.col(DROPOFF) < ts_literal(end)
+    events = F.array(
+        event("PULocationID", PICKUP, 0, 1, 0, 0),
+        F.when(ended, event("DOLocationID", DROPOFF, 0, 0, 1, 0)),
+        # Still there at this instant, gone right after it.
+        F.when(ended, event("DOLocationID", DROPOFF, wait_seconds, 0, 0, 1)),
+    )
+    group = ["location_id", "month"]
+    chunk = F.floor(F.col("at") / (chunk_seconds * SECOND)).alias("chunk")
+    sums = [F.sum(name).alias(name) for name in ("pickups", "dropoffs", "leaving")]
+    instants = once.select(F.inline(F.array_compact(events))).groupBy(*group, "at", chunk).agg(*sums)
+    chunks = instants.groupBy(*group, "chunk").agg(*sums, F.array_sort(F.collect_list(F.struct("at", "pickups", "dropoffs", "leaving"))).alias("instants"))
+    recent = Window.partitionBy(*group).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    at_start = instants.groupBy(*group, "chunk").agg((F.sum("dropoffs") - F.sum("leaving")).alias("net"))
+    at_start = at_start.select(*group, "chunk", F.coalesce(F.sum("net").over(recent), F.lit(0)).alias("recent"))
+
+    def state(recent: Column, waiting: Column, served: Column) -> Column:
+        return F.struct(recent.alias("recent"), waiting.alias("waiting"), served.alias("served"))
+
+    def instant(now: Column, e: Column) -> Column:
+        there = now["waiting"] + e["dropoffs"]
+        taken = F.least(there, e["pickups"])
+        left = now["recent"] + e["dropoffs"] - e["leaving"]
+        return state(left, F.least(there - taken, left), now["served"] + taken)
+
+    none = F.lit(0).cast("long")
+    simulated = chunks.join(at_start, [*group, "chunk"]).select(
+        *group, "chunk", "pickups", "dropoffs",
+        F.aggregate("instants", state(F.col("recent"), none, none), instant).alias("empty"),
+        F.aggregate("instants", state(F.col("recent"), F.col("recent"), none), instant).alias("full"),
+    )
+
+    def follow(now: Column, c: Column) -> Column:
+        most, least = c["full"], c["empty"]
+        beyond = now["waiting"] - (most["served"] - least["served"])
+        waiting = F.least(most["waiting"], least["waiting"] + F.greatest(beyond, none))
+        return state(none, waiting, now["served"] + F.least(least["served"] + now["waiting"], most["served"]))
+
+    months = simulated.groupBy(*group).agg(
+        F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"), F.array_sort(F.collect_list(F.struct("chunk", "empty", "full"))).alias("chunks")
+    )
+    served = F.aggregate("chunks", state(none, none, none), follow)["served"]
+    return months.select(*group, "pickups", "dropoffs", served.alias("served")).select(
+        "*", (F.col("pickups") - F.col("served")).alias("empty_arrivals"), (F.col("dropoffs") - F.col("served")).alias("empty_departures")
+    ).transform(in_order(*group))
+
+
 # --------------------------------------------------------------------------
 # Durations and charges per route
 # --------------------------------------------------------------------------

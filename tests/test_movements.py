@@ -98,6 +98,50 @@ def test_shared_trips_equal_a_search_for_the_most_pairs(spark):
     assert {r["month"].isoformat()[:7]: list(r)[1:] for r in found} == expected
 
 
+def most_served(pickups: list[dt.datetime], dropoffs: list[dt.datetime]) -> int:
+    """The largest one-to-one matching of pickups to dropoffs at most 15 minutes before, by augmenting paths."""
+    taken: dict[int, int] = {}
+
+    def find(i: int, seen: set[int]) -> bool:
+        for j, d in enumerate(dropoffs):
+            if j not in seen and dt.timedelta(0) <= pickups[i] - d <= dt.timedelta(minutes=15):
+                seen.add(j)
+                if j not in taken or find(taken[j], seen):
+                    taken[j] = i
+                    return True
+        return False
+
+    return sum(find(i, set()) for i in range(len(pickups)))
+
+
+@pytest.mark.parametrize("chunk_seconds", [1, 60, 1800, 100_000])
+def test_served_pickups_equal_the_largest_matching(spark, chunk_seconds):
+    rng = random.Random(25)
+    rows = []
+    for _ in range(700):
+        start = dt.datetime.fromisoformat(rng.choice(["2020-02-29 22:30:00", "2023-12-31 22:30:00", "2021-05-05"])) + dt.timedelta(seconds=rng.randint(0, 5399))
+        end = start + dt.timedelta(seconds=rng.choice([-5, 0, 60, 899.5, 900, rng.randint(1, 4000)]), microseconds=rng.choice([0, 0, 1]))
+        rows.append({"pickup": start.isoformat(" "), "dropoff": end.isoformat(" "), "PULocationID": rng.choice([1, 2, 2, 3]), "DOLocationID": rng.choice([1, 1, 2, 4])})
+    # Exactly 15 minutes between dropoff and pickup, and a microsecond more.
+    for zone, pickup in ((7, "2022-03-01 12:15:00"), (8, "2022-03-01 12:15:00.000001")):
+        rows.append({"pickup": "2022-03-01 11:00:00", "dropoff": "2022-03-01 12:00:00", "PULocationID": 6, "DOLocationID": zone})
+        rows.append({"pickup": pickup, "PULocationID": zone, "DOLocationID": 6})
+    distinct = {(a, b, r["PULocationID"], r["DOLocationID"]) for a, b, r in in_window([{"dropoff": (ts(r["pickup"]) + dt.timedelta(minutes=10)).isoformat(" "), **r} for r in rows])}
+    groups = defaultdict(lambda: ([], []))
+    for a, b, origin, target in distinct:
+        if b > a:
+            groups[origin, dt.date(a.year, a.month, 1)][0].append(a)
+            if b.year < 2024:
+                groups[target, dt.date(b.year, b.month, 1)][1].append(b)
+    expected = {}
+    for key, (pickups, dropoffs) in groups.items():
+        served = most_served(pickups, dropoffs)
+        expected[key] = (len(pickups), len(dropoffs), served, len(pickups) - served, len(dropoffs) - served)
+    found = movements.empty_drives_monthly(trip_rows(spark, rows + rows[:20], source_month=202001), chunk_seconds=chunk_seconds).collect()
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in found} == expected
+    assert expected[7, dt.date(2022, 3, 1)][2] == 1 and expected[8, dt.date(2022, 3, 1)][2] == 0
+
+
 @pytest.mark.parametrize("width", [1, 7, 1000])
 def test_nearest_ranks_equal_sorted_values(spark, width):
     rng = random.Random(23)
