@@ -146,9 +146,7 @@ def _runs(spans: DataFrame, keys: list[str], gap: int) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def empty_drives_monthly(
-    trips: DataFrame, wait_seconds: int = 900, chunk_seconds: int = 60, start: str = DEFAULT_START, end: str = DEFAULT_END
-) -> DataFrame:
+def empty_drives_monthly(trips: DataFrame, wait_seconds: int = 900, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """Per zone and month, how many pickups needed an empty taxi from elsewhere, and
     how many taxis left empty after a dropoff.
 
@@ -158,11 +156,13 @@ def empty_drives_monthly(
     Exact repeated rows are one trip; trips that do not end after they start, and
     dropoffs from ``end`` on, do not count.
 
-    Each ``chunk_seconds`` of a zone are simulated twice, with none and with all of
-    the recent taxis still waiting.  Every number between follows from these two: a
-    further taxi first serves a pickup, beyond that waits until the end, and beyond
-    that gives up.  So chunks run side by side, and joining them takes one short
-    list per zone and month, however many trips it has.
+    Time is cut into spans of ``wait_seconds``, so the taxis that may still wait
+    when a span begins are those that arrived in the span before, and all of them
+    leave during it.  Each span is simulated twice, with none and with all of them
+    waiting.  Every number between follows from these two: a further taxi first
+    serves a pickup, beyond that waits until the end, and beyond that leaves.  So
+    spans run side by side, and joining them takes one short list per zone and
+    month, however many trips it has.
     """
     once = windowed(trips, start, end).dropDuplicates().where(duration_micros(PICKUP, DROPOFF) > 0)
 
@@ -179,13 +179,10 @@ def empty_drives_monthly(
         F.when(ended, event("DOLocationID", DROPOFF, wait_seconds, 0, 0, 1)),
     )
     group = ["location_id", "month"]
-    chunk = F.floor(F.col("at") / (chunk_seconds * SECOND)).alias("chunk")
+    span = F.floor(F.col("at") / (wait_seconds * SECOND)).alias("span")
     sums = [F.sum(name).alias(name) for name in ("pickups", "dropoffs", "leaving")]
-    instants = once.select(F.inline(F.array_compact(events))).groupBy(*group, "at", chunk).agg(*sums)
-    chunks = instants.groupBy(*group, "chunk").agg(*sums, F.array_sort(F.collect_list(F.struct("at", "pickups", "dropoffs", "leaving"))).alias("instants"))
-    recent = Window.partitionBy(*group).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    at_start = instants.groupBy(*group, "chunk").agg((F.sum("dropoffs") - F.sum("leaving")).alias("net"))
-    at_start = at_start.select(*group, "chunk", F.coalesce(F.sum("net").over(recent), F.lit(0)).alias("recent"))
+    instants = once.select(F.inline(F.array_compact(events))).groupBy(*group, span, "at").agg(*sums)
+    spans = instants.groupBy(*group, "span").agg(*sums, F.array_sort(F.collect_list(F.struct("at", "pickups", "dropoffs", "leaving"))).alias("instants"))
 
     def state(recent: Column, waiting: Column, served: Column) -> Column:
         return F.struct(recent.alias("recent"), waiting.alias("waiting"), served.alias("served"))
@@ -193,26 +190,26 @@ def empty_drives_monthly(
     def instant(now: Column, e: Column) -> Column:
         there = now["waiting"] + e["dropoffs"]
         taken = F.least(there, e["pickups"])
-        left = now["recent"] + e["dropoffs"] - e["leaving"]
-        return state(left, F.least(there - taken, left), now["served"] + taken)
+        recent = now["recent"] + e["dropoffs"] - e["leaving"]
+        return state(recent, F.least(there - taken, recent), now["served"] + taken)
 
     none = F.lit(0).cast("long")
-    simulated = chunks.join(at_start, [*group, "chunk"]).select(
-        *group, "chunk", "pickups", "dropoffs",
-        F.aggregate("instants", state(F.col("recent"), none, none), instant).alias("empty"),
-        F.aggregate("instants", state(F.col("recent"), F.col("recent"), none), instant).alias("full"),
+    simulated = spans.select(
+        *group, "span", "pickups", "dropoffs",
+        F.aggregate("instants", state(F.col("leaving"), none, none), instant).alias("empty"),
+        F.aggregate("instants", state(F.col("leaving"), F.col("leaving"), none), instant).alias("full"),
     )
 
-    def follow(now: Column, c: Column) -> Column:
-        most, least = c["full"], c["empty"]
+    def follow(now: Column, s: Column) -> Column:
+        most, least = s["full"], s["empty"]
         beyond = now["waiting"] - (most["served"] - least["served"])
         waiting = F.least(most["waiting"], least["waiting"] + F.greatest(beyond, none))
         return state(none, waiting, now["served"] + F.least(least["served"] + now["waiting"], most["served"]))
 
     months = simulated.groupBy(*group).agg(
-        F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"), F.array_sort(F.collect_list(F.struct("chunk", "empty", "full"))).alias("chunks")
+        F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"), F.array_sort(F.collect_list(F.struct("span", "empty", "full"))).alias("spans")
     )
-    served = F.aggregate("chunks", state(none, none, none), follow)["served"]
+    served = F.aggregate("spans", state(none, none, none), follow)["served"]
     return months.select(*group, "pickups", "dropoffs", served.alias("served")).select(
         "*", (F.col("pickups") - F.col("served")).alias("empty_arrivals"), (F.col("dropoffs") - F.col("served")).alias("empty_departures")
     ).transform(in_order(*group))

@@ -98,13 +98,13 @@ def test_shared_trips_equal_a_search_for_the_most_pairs(spark):
     assert {r["month"].isoformat()[:7]: list(r)[1:] for r in found} == expected
 
 
-def most_served(pickups: list[dt.datetime], dropoffs: list[dt.datetime]) -> int:
-    """The largest one-to-one matching of pickups to dropoffs at most 15 minutes before, by augmenting paths."""
+def most_served(pickups: list[dt.datetime], dropoffs: list[dt.datetime], wait: dt.timedelta) -> int:
+    """The largest one-to-one matching of pickups to dropoffs at most ``wait`` before, by augmenting paths."""
     taken: dict[int, int] = {}
 
     def find(i: int, seen: set[int]) -> bool:
         for j, d in enumerate(dropoffs):
-            if j not in seen and dt.timedelta(0) <= pickups[i] - d <= dt.timedelta(minutes=15):
+            if j not in seen and dt.timedelta(0) <= pickups[i] - d <= wait:
                 seen.add(j)
                 if j not in taken or find(taken[j], seen):
                     taken[j] = i
@@ -114,8 +114,8 @@ def most_served(pickups: list[dt.datetime], dropoffs: list[dt.datetime]) -> int:
     return sum(find(i, set()) for i in range(len(pickups)))
 
 
-@pytest.mark.parametrize("chunk_seconds", [1, 60, 1800, 100_000])
-def test_served_pickups_equal_the_largest_matching(spark, chunk_seconds):
+@pytest.mark.parametrize("wait_seconds", [1, 60, 900, 4000])
+def test_served_pickups_equal_the_largest_matching(spark, wait_seconds):
     rng = random.Random(25)
     rows = []
     for _ in range(700):
@@ -135,11 +135,12 @@ def test_served_pickups_equal_the_largest_matching(spark, chunk_seconds):
                 groups[target, dt.date(b.year, b.month, 1)][1].append(b)
     expected = {}
     for key, (pickups, dropoffs) in groups.items():
-        served = most_served(pickups, dropoffs)
+        served = most_served(pickups, dropoffs, dt.timedelta(seconds=wait_seconds))
         expected[key] = (len(pickups), len(dropoffs), served, len(pickups) - served, len(dropoffs) - served)
-    found = movements.empty_drives_monthly(trip_rows(spark, rows + rows[:20], source_month=202001), chunk_seconds=chunk_seconds).collect()
+    found = movements.empty_drives_monthly(trip_rows(spark, rows + rows[:20], source_month=202001), wait_seconds=wait_seconds).collect()
     assert {tuple(r)[:2]: tuple(r)[2:] for r in found} == expected
-    assert expected[7, dt.date(2022, 3, 1)][2] == 1 and expected[8, dt.date(2022, 3, 1)][2] == 0
+    if wait_seconds == 900:
+        assert expected[7, dt.date(2022, 3, 1)][2] == 1 and expected[8, dt.date(2022, 3, 1)][2] == 0
 
 
 @pytest.mark.parametrize("width", [1, 7, 1000])
