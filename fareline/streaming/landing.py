@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -106,11 +107,18 @@ def handle_deliveries(store: TripStore, tables, batch: DataFrame) -> int:
         loaded = set(store.replace_source_months(content))
     now = dt.datetime.now().replace(microsecond=0)
     base = int(time.time() * 1000) * 1000
+    # One row per month.
+    runs = Counter(dict(log.groupBy("source_month").agg(F.countDistinct("run_id")).collect()))
+
+    def attempt(month: int) -> int:
+        runs[month] += 1
+        return runs[month]
+
     entries = [
         (
             base + i,
             r["source_month"],
-            1,
+            attempt(r["source_month"]),
             _outcome(r["source_month"], r["size_bytes"], due, loaded),
             now,
             now,
@@ -118,7 +126,7 @@ def handle_deliveries(store: TripStore, tables, batch: DataFrame) -> int:
             r["delivered_at"],
             None,
         )
-        for i, r in enumerate(new_rows)
+        for i, r in enumerate(sorted(new_rows, key=lambda r: r["delivered_at"]))
     ]
     store.append_log(spark.createDataFrame(entries, LOAD_LOG_SCHEMA))
     return len(todo)

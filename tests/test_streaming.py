@@ -198,4 +198,5 @@ def test_listed_month_without_rows_is_logged_as_failed(spark, sf0001, scratch):
     store = TripStore(spark, scratch)
     listed = land.listing.where("source_month = 202404").selectExpr("source_month", "file_name", "delivered_at", "10L AS size_bytes")
     handle_deliveries(store, land, listed)
-    assert [r["status"] for r in store.read_log().collect()] == ["failed"]
+    handle_deliveries(store, land, listed)
+    assert sorted((r["attempt"], r["status"]) for r in store.read_log().collect()) == [(1, "failed"), (2, "failed")]
