@@ -178,7 +178,9 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RAD
     ]
     flips = queries.sparkSession.createDataFrame(flips, "table int, mask0 long, mask1 long, flip0 long, flip1 long")
     reached = [F.col("asked")[h].bitwiseAND(F.col(f"mask{h}")).bitwiseXOR(F.col(f"flip{h}")) for h in (0, 1)]
-    asked = words(queries, "asked").crossJoin(F.broadcast(flips)).select("asked", "table", F.array(*reached).alias("key"))
+    # Each query asks for hundreds of keys, so even few queries are dealt over all cores.
+    dealt = words(queries, "asked").repartition(queries.sparkSession.sparkContext.defaultParallelism)
+    asked = dealt.crossJoin(F.broadcast(flips)).select("asked", "table", F.array(*reached).alias("key"))
 
     apart = [F.col("asked")[h].bitwiseXOR(F.col("found")[h]) for h in (0, 1)]
     distance = F.bit_count(apart[0]) + F.bit_count(apart[1])
