@@ -138,6 +138,16 @@ def test_tip_model_beats_chance_on_held_out(spark):
     assert 800 < few.where("in_training").count() < 1200
 
 
+def test_tip_model_reads_the_delivered_trips_once(spark, sf0001):
+    # Choosing rows by a hash of all delivered columns takes gigabytes to plan,
+    # so what follows must start from the written card trips.
+    from fareline import jobs
+
+    scores = jobs.tip_likelihood_model(spark, sf0001)
+    assert all("/card-trips-" in path for path in scores.inputFiles())
+    assert 0 < scores.where("in_training").count() < scores.count()
+
+
 def test_later_trip_durations_are_predicted(spark, sf001):
     from fareline import jobs
     from fareline.sources.landing import LandingTables
