@@ -1,8 +1,9 @@
 """Whole-row multiset operations: repeated rows and two-sided comparisons.
 
-Rows are grouped on every column (NULLs are equal in grouping).  The
-partial aggregate runs before the shuffle, so a row copied millions of
-times travels as one partial count per task, never as its copies.
+Rows are grouped on every column (NULLs are equal in grouping).  Where
+copies are counted, the partial aggregate runs before the shuffle, so a row
+copied millions of times travels as one partial count per task, never as its
+copies.
 """
 
 from __future__ import annotations
@@ -16,6 +17,15 @@ def row_multiplicities(df: DataFrame, count_name: str = "copies") -> DataFrame:
     return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(count_name))
 
 
+def distinct_rows(df: DataFrame, *deal_by: str) -> DataFrame:
+    """Each row of ``df`` once, where few rows repeat.
+
+    Rows are dealt by the columns ``deal_by`` first.  Combining copies where they
+    are read would shrink nothing then, and hold whole files in memory.
+    """
+    return df.repartition(*deal_by).dropDuplicates()
+
+
 def compare_multisets(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Per ``keys`` group, compare two multisets of whole rows.
 
@@ -39,4 +49,4 @@ def compare_multisets(left: DataFrame, right: DataFrame, keys: list[str]) -> Dat
     )
 
 
-__all__ = ["row_multiplicities", "compare_multisets"]
+__all__ = ["row_multiplicities", "distinct_rows", "compare_multisets"]

@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.operators.multiset import distinct_rows
 from fareline.operators.topk import in_order
 from fareline.plans.charts import CHART_SQL, DASHBOARDS
 from fareline.plans.checks import month_row_count
@@ -90,15 +91,14 @@ def apply_redelivered_months(store: TripStore, corrected: DataFrame) -> list[int
 def dedup_stored_trips(store: TripStore) -> None:
     """Rewrite the stored trips keeping each exact repeated row once.
 
-    Distinct rows come from a hash aggregate that combines copies before
-    the shuffle.  They are written once to a staging table in the shared
+    Distinct rows are written once to a staging table in the shared
     checkpoint folder, which cuts their lineage to the files they replace,
     and then written back partition by partition.  A stop at any point
     leaves every partition either old or deduplicated, so a rerun finishes
     the job.
     """
     staging = work_path(store.spark, "dedup-staging")
-    store.read_trips().dropDuplicates().write.parquet(staging)
+    distinct_rows(store.read_trips(), R.PICKUP, "PULocationID", "DOLocationID").write.parquet(staging)
     store.rewrite_trips(store.spark.read.schema(STORED_TRIP_SCHEMA).parquet(staging))
 
 

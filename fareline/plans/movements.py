@@ -23,6 +23,7 @@ from fareline.functions.expressions import (
     ts_literal,
 )
 from fareline.operators.joins import broadcast_if_small
+from fareline.operators.multiset import distinct_rows
 from fareline.operators.percentiles import nearest_rank
 from fareline.operators.topk import in_order
 from fareline.plans.reports import PICKUP, windowed
@@ -114,7 +115,7 @@ def shareable_trips_monthly(
     joining runs across hours sorts few rows per route and month.
     """
     gap = apart_seconds * SECOND
-    once = windowed(trips, start, end).dropDuplicates()
+    once = distinct_rows(windowed(trips, start, end), PICKUP, *ROUTE)
     at = once.select(month_start(PICKUP).alias("month"), *ROUTE, epoch_micros(PICKUP).alias("at"))
     # Trips at the same instant need not be told apart.
     counted = at.groupBy("month", *ROUTE, "at").agg(F.count(F.lit(1)).alias("n"))
@@ -164,7 +165,7 @@ def empty_drives_monthly(trips: DataFrame, wait_seconds: int = 900, start: str =
     spans run side by side, and joining them takes one short list per zone and
     month, however many trips it has.
     """
-    once = windowed(trips, start, end).dropDuplicates().where(duration_micros(PICKUP, DROPOFF) > 0)
+    once = distinct_rows(windowed(trips, start, end), PICKUP, *ROUTE).where(duration_micros(PICKUP, DROPOFF) > 0)
 
     def event(zone: str, time: str, wait: int, *counts: int) -> Column:
         names = ("pickups", "dropoffs", "leaving")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.expressions import DEFAULT_END, DEFAULT_START, cents, exact_mean, month_start, plausible_amount, trip_date
 from fareline.operators.joins import broadcast_if_small
+from fareline.operators.multiset import distinct_rows
 from fareline.operators.topk import in_order
 from fareline.plans.reports import PICKUP, windowed
 from fareline.plans.sqltext import MONTH_SQL, WITH_WINDOW, cents_sql
@@ -63,7 +64,7 @@ def open_data_release(
     Trips are summed at level 1 once; the coarser levels add up those sums, at most
     one for each date and zone pair.
     """
-    once = windowed(trips, start, end).dropDuplicates()
+    once = distinct_rows(windowed(trips, start, end), PICKUP, *ROUTE)
     fare, distance = cents("total_amount"), cents("trip_distance")
     sums = {"n": F.count(F.lit(1)), "fare": F.sum(fare), "fares": F.count(fare), "distance": F.sum(distance), "distances": F.count(distance)}
     finest = once.groupBy(trip_date(PICKUP).alias("date"), *ROUTE).agg(*[total.alias(name) for name, total in sums.items()])

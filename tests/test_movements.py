@@ -98,6 +98,14 @@ def test_shared_trips_equal_a_search_for_the_most_pairs(spark):
     assert {r["month"].isoformat()[:7]: list(r)[1:] for r in found} == expected
 
 
+def test_trips_are_dealt_out_before_repeated_rows_are_dropped(spark, capsys):
+    # Else a task holds all rows of the files it reads.
+    trips = trip_rows(spark, [{"pickup": "2021-06-01 00:00:00"}] * 3)
+    movements.shareable_trips_monthly(trips).explain()
+    below = capsys.readouterr().out.rpartition("REPARTITION_BY_COL")
+    assert below[1] and "Aggregate" not in below[2]
+
+
 def most_served(pickups: list[dt.datetime], dropoffs: list[dt.datetime], wait: dt.timedelta) -> int:
     """The largest one-to-one matching of pickups to dropoffs at most ``wait`` before, by augmenting paths."""
     taken: dict[int, int] = {}
